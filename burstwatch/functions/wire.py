@@ -38,7 +38,7 @@ def json_field(v: Column, name: str, type_name: str = "variant") -> Column:
 
 def json_field_kind(v: Column, name: str) -> Column:
     """JSON kind of field `name`: STRING, BIGINT, ARRAY<...>, VOID for null, NULL when absent."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}"))
+    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
 
 
 def json_object_keys_of(v: Column) -> Column:
@@ -94,7 +94,7 @@ def time_from_array(a: Column) -> Column:
     ok = (n >= 5) & (n <= 7) & second.between(0, 59) & nano.between(0, 999999999)
     for i in range(5):
         ok = ok & F.get(a, i).between(-2147483648, 2147483647)
-    return F.when(ok, F.timestampadd("MICROSECOND", F.floor(nano / F.lit(1000)), base))
+    return F.when(ok, F.timestamp_add("MICROSECOND", F.floor(nano / F.lit(1000)), base))
 
 
 def time_from_iso(text: Column) -> Column:
