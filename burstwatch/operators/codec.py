@@ -45,48 +45,87 @@ def _scalar(kind: Column) -> Column:
     return ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
 
 
-def _time_field(v: Column, name: str) -> tuple[Column, Column]:
-    """(value, ok) of a wire time field: an integer array or ISO text."""
-    kind = json_field_kind(v, name)
-    value = (
-        F.when(kind == "ARRAY<BIGINT>", time_from_array(json_field(v, name, "array<bigint>")))
-        .when(kind == "STRING", time_from_iso(json_field(v, name, "string")))
-    )
-    return value, _absent_or_null(kind) | value.isNotNull()
-
-
-def _stop_on(reason: Column, what: str) -> Column:
+def stop_on_bad(reason: Column, what: str) -> Column:
     """A filter that raises on the first row with a reason."""
     message = F.concat(F.lit(f"undecodable {what} record at seq "), F.col("seq").cast("string"), F.lit(": "), reason)
     return F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(message))
 
 
+def _with(df: DataFrame, **cols: Column) -> DataFrame:
+    return df.select("*", *[c.alias(n) for n, c in cols.items()])
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    """Records with the payload text, its UTF-8 check and its parse, each computed once."""
+    text = payload_text(F.col("payload"))
+    d = _with(records, _t=text)
+    return _with(d, _utf8=F.is_valid_utf8(F.col("_t")), _v=parse_json_text(F.col("_t")))
+
+
+def _time_parts(d: DataFrame, name: str, prefix: str) -> DataFrame:
+    """Kind, array and text of a wire time field, then its value, one stage each."""
+    v = F.col("_v")
+    d = _with(
+        d,
+        **{
+            f"{prefix}_kind": json_field_kind(v, name),
+            f"{prefix}_arr": json_field(v, name, "array<bigint>"),
+            f"{prefix}_text": json_field(v, name, "string"),
+        },
+    )
+    kind = F.col(f"{prefix}_kind")
+    value = F.when(kind == "ARRAY<BIGINT>", time_from_array(F.col(f"{prefix}_arr"))).when(
+        kind == "STRING", time_from_iso(F.col(f"{prefix}_text"))
+    )
+    d = _with(d, **{prefix: value})
+    return _with(d, **{f"{prefix}_ok": _absent_or_null(kind) | F.col(prefix).isNotNull()})
+
+
+def _settled(d: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """`keep` columns plus `fields`, computed once per row.
+
+    The fields are produced by a one-element generator, so filters on them
+    stay above it: the optimizer cannot copy the whole decoding into every
+    place a filter refers to it.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))
+    return d.select(*keep, F.inline(packed))
+
+
 def classify_log_records(records: DataFrame) -> DataFrame:
     """Wire log records with the decoded fields, `null_event` and `reason`.
 
     `reason` is NULL for a record that decodes.  The JSON text `null` is a
     null event: it is not bad and holds no log.  A level may be one of the
     names or its ordinal 0, 1, 2; a time an integer array or ISO text.
+    The payload is parsed once into a VARIANT and every check reads it.
     """
-    text = payload_text(F.col("payload"))
-    v = parse_json_text(text)
-    d = records.withColumn("_v", v).withColumn("_utf8", F.is_valid_utf8(text))
+    d = _parsed(records)
     v = F.col("_v")
-    keys = json_object_keys_of(v)
-    level_kind = json_field_kind(v, "level")
-    level_text = json_field(v, "level", "string")
+    d = _with(
+        d,
+        _keys=json_object_keys_of(v),
+        _level_kind=json_field_kind(v, "level"),
+        _level_text=json_field(v, "level", "string"),
+        **{f"_{n}_kind": json_field_kind(v, n) for n in ("id", "service", "message")},
+        **{f"_{n}": json_field(v, n, "string") for n in ("id", "service", "message")},
+    )
+    d = _time_parts(d, "timestamp", "_ts")
     ordinals = F.array(*[F.lit(x) for x in settings.LEVELS])
-    level = (
-        F.when((level_kind == "STRING") & level_text.isin(*settings.LEVELS), level_text)
-        .when((level_kind == "BIGINT") & level_text.isin("0", "1", "2"), F.element_at(ordinals, level_text.cast("int") + 1))
+    level_kind, level_text = F.col("_level_kind"), F.col("_level_text")
+    d = _with(
+        d,
+        _level=F.when((level_kind == "STRING") & level_text.isin(*settings.LEVELS), level_text).when(
+            (level_kind == "BIGINT") & level_text.isin("0", "1", "2"), F.element_at(ordinals, level_text.cast("int") + 1)
+        ),
     )
-    level_ok = _absent_or_null(level_kind) | level.isNotNull()
-    ts, ts_ok = _time_field(v, "timestamp")
+    level_ok = _absent_or_null(level_kind) | F.col("_level").isNotNull()
     strings_ok = F.lit(True)
     for name in ("id", "service", "message"):
-        k = json_field_kind(v, name)
+        k = F.col(f"_{name}_kind")
         strings_ok = strings_ok & (_absent_or_null(k) | _scalar(k))
     allowed = F.array(*[F.lit(x) for x in settings.LOG_FIELDS])
+    keys = F.col("_keys")
     null_event = F.coalesce(F.is_variant_null(v), F.lit(False)) & F.col("_utf8")
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null payload"))
@@ -98,17 +137,20 @@ def classify_log_records(records: DataFrame) -> DataFrame:
         .when(F.size(F.array_except(keys, allowed)) > 0, F.lit("unknown field"))
         .when(~strings_ok, F.lit("field of the wrong kind"))
         .when(~level_ok, F.lit("unknown level"))
-        .when(~ts_ok, F.lit("unreadable timestamp"))
+        .when(~F.col("_ts_ok"), F.lit("unreadable timestamp"))
     )
-    return d.select(
-        *records.columns,
-        json_field(v, "id", "string").alias("id"),
-        level.alias("level"),
-        json_field(v, "service", "string").alias("service"),
-        json_field(v, "message", "string").alias("message"),
-        ts.alias("timestamp"),
-        null_event.alias("null_event"),
-        reason.alias("reason"),
+    return _settled(
+        d,
+        list(records.columns),
+        {
+            "id": F.col("_id"),
+            "level": F.col("_level"),
+            "service": F.col("_service"),
+            "message": F.col("_message"),
+            "timestamp": F.col("_ts"),
+            "null_event": null_event,
+            "reason": reason,
+        },
     )
 
 
@@ -122,7 +164,7 @@ def decode_logs(records: DataFrame, on_error: str = "quarantine") -> Decoded:
     c = classify_log_records(records)
     fields = ENVELOPE + [x for x in ("id", "level", "service", "message", "timestamp")]
     if on_error == "fail":
-        rows = c.where(_stop_on(F.col("reason"), "log")).where(~F.col("null_event")).select(*fields)
+        rows = c.where(stop_on_bad(F.col("reason"), "log")).where(~F.col("null_event")).select(*fields)
         return Decoded(rows, None)
     if on_error != "quarantine":
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
@@ -170,19 +212,27 @@ def classify_alert_records(records: DataFrame) -> DataFrame:
     payload or the text `null` holds no alert.  A field of the wrong JSON
     kind makes the record bad.
     """
-    text = payload_text(F.col("payload"))
-    d = records.withColumn("_v", parse_json_text(text)).withColumn("_utf8", F.is_valid_utf8(text))
+    d = _parsed(records)
     v = F.col("_v")
-    keys = json_object_keys_of(v)
-    kind = {n: json_field_kind(v, n) for n in ("service", "errorCount", "threshold", "windowSizeSeconds")}
-    threshold = json_field(v, "threshold", "bigint")
-    triggered, triggered_ok = _time_field(v, "triggeredAt")
+    names = ("service", "errorCount", "threshold", "windowSizeSeconds")
+    d = _with(
+        d,
+        _keys=json_object_keys_of(v),
+        _service=json_field(v, "service", "string"),
+        _count=json_field(v, "errorCount", "bigint"),
+        _threshold=json_field(v, "threshold", "bigint"),
+        _label=json_field(v, "windowSizeSeconds", "string"),
+        **{f"_{n}_kind": json_field_kind(v, n) for n in names},
+    )
+    d = _time_parts(d, "triggeredAt", "_trig")
+    kind = {n: F.col(f"_{n}_kind") for n in names}
+    threshold = F.col("_threshold")
     kinds_ok = (
         (_absent_or_null(kind["service"]) | (kind["service"] == "STRING"))
         & (_absent_or_null(kind["errorCount"]) | (kind["errorCount"] == "BIGINT"))
         & (_absent_or_null(kind["threshold"]) | ((kind["threshold"] == "BIGINT") & threshold.between(-2147483648, 2147483647)))
         & (_absent_or_null(kind["windowSizeSeconds"]) | (kind["windowSizeSeconds"] == "STRING"))
-        & triggered_ok
+        & F.col("_trig_ok")
     )
     empty = F.col("payload").isNull() | (F.coalesce(F.is_variant_null(v), F.lit(False)) & F.col("_utf8"))
     reason = (
@@ -190,18 +240,21 @@ def classify_alert_records(records: DataFrame) -> DataFrame:
         .when(F.length(F.col("payload")) == 0, F.lit("empty payload"))
         .when(~F.col("_utf8"), F.lit("invalid utf-8"))
         .when(v.isNull(), F.lit("malformed json"))
-        .when(keys.isNull(), F.lit("not a json object"))
+        .when(F.col("_keys").isNull(), F.lit("not a json object"))
         .when(~kinds_ok, F.lit("field of the wrong kind"))
     )
-    return d.select(
-        *records.columns,
-        json_field(v, "service", "string").alias("service"),
-        F.coalesce(json_field(v, "errorCount", "bigint"), F.lit(0).cast("bigint")).alias("errorCount"),
-        F.coalesce(threshold, F.lit(0)).cast("int").alias("threshold"),
-        json_field(v, "windowSizeSeconds", "string").alias("windowSizeSeconds"),
-        triggered.alias("triggeredAt"),
-        empty.alias("empty"),
-        reason.alias("reason"),
+    return _settled(
+        d,
+        list(records.columns),
+        {
+            "service": F.col("_service"),
+            "errorCount": F.coalesce(F.col("_count"), F.lit(0).cast("bigint")),
+            "threshold": F.coalesce(threshold, F.lit(0)).cast("int"),
+            "windowSizeSeconds": F.col("_label"),
+            "triggeredAt": F.col("_trig"),
+            "empty": empty,
+            "reason": reason,
+        },
     )
 
 
@@ -213,7 +266,7 @@ def decode_alerts(records: DataFrame, on_error: str = "quarantine") -> Decoded:
     c = classify_alert_records(records)
     fields = [x for x in records.columns if x != "payload"] + ALERT_COLUMNS
     if on_error == "fail":
-        return Decoded(c.where(_stop_on(F.col("reason"), "alert")).where(~F.col("empty")).select(*fields), None)
+        return Decoded(c.where(stop_on_bad(F.col("reason"), "alert")).where(~F.col("empty")).select(*fields), None)
     if on_error != "quarantine":
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     rows = c.where(F.col("reason").isNull() & ~F.col("empty")).select(*fields)
