@@ -351,3 +351,44 @@ def alerts_update_stream(spark: SparkSession, folder: str) -> DataFrame:
     logs = read_topic_stream(spark, folder, settings.TYPED_LOG, "app_logs")
     _await(streams.start_update_alerts(logs, f"{out}/alerts", f"{out}/checkpoint", THRESHOLD, WINDOW))
     return streams.read_alerts(spark, f"{out}/alerts").select(*ALERT_OUTPUT, "record_key")
+
+
+# --- reports over the log history ---------------------------------------------------------------
+
+
+def alert_windows_final(spark: SparkSession, folder: str) -> DataFrame:
+    """Final count of each breached window under per-partition zero grace.
+
+    This is the last alert a live run gives for each window when no record
+    is late for it, so one row per breached (service, window).
+    """
+    out = alerting.replay_alerts(_counted(spark, folder), THRESHOLD, WINDOW, PARTITION_CLOCK, "final")
+    return out.drop("triggeredAt")
+
+
+def late_drop_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per service and partition: error rows zero grace drops, and how far behind the clock they were."""
+    late = alerting.dropped_rows(_counted(spark, folder), WINDOW, PARTITION_CLOCK)
+    lag = F.unix_millis(F.col("clock")) - F.unix_millis(F.col("record_ts"))
+    return late.groupBy("service", "topic_partition").agg(
+        F.count(F.lit(1)).alias("dropped"),
+        F.max(lag).alias("max_lag_ms"),
+    )
+
+
+def service_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per service and hour of record time: logs, errors, and the share of errors.
+
+    Every log of a service counts toward `logs`, whatever its level; `errors`
+    counts level exactly ERROR.  The share helps choose a threshold.
+    """
+    logs = windows.with_window(windows.countable(app_logs(spark, folder)), 3600)
+    errors = F.sum(F.when(F.col("level") == F.lit("ERROR"), 1).otherwise(0)).cast("bigint")
+    counts = logs.groupBy("service", "window_start").agg(F.count(F.lit(1)).alias("logs"), errors.alias("errors"))
+    return counts.select(
+        "service",
+        F.col("window_start").alias("hour_start"),
+        "logs",
+        "errors",
+        (F.col("errors") / F.col("logs")).alias("error_share"),
+    )

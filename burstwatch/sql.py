@@ -94,3 +94,30 @@ WHERE clock IS NULL OR window_end > clock
 GROUP BY service, window_start, window_end
 HAVING count(*) >= 3
 """
+
+FINAL_ALERTS_PARTITION_CLOCK = f"""
+SELECT service, window_start, window_end, count(*) AS errorCount, 3 AS threshold, '60s' AS windowSizeSeconds
+FROM ({_PARTITION_CLOCK}) c
+WHERE clock IS NULL OR window_end > clock
+GROUP BY service, window_start, window_end
+HAVING count(*) >= 3
+"""
+
+LATE_DROP_SUMMARY = f"""
+SELECT service, topic_partition, count(*) AS dropped, max(epoch_ms(clock) - epoch_ms(record_ts)) AS max_lag_ms
+FROM ({_PARTITION_CLOCK}) c
+WHERE window_end <= clock
+GROUP BY service, topic_partition
+"""
+
+SERVICE_ERROR_RATES = """
+SELECT service, hour_start, count(*) AS logs,
+       CAST(sum(CASE WHEN level = 'ERROR' THEN 1 ELSE 0 END) AS BIGINT) AS errors,
+       sum(CASE WHEN level = 'ERROR' THEN 1 ELSE 0 END) / count(*) AS error_share
+FROM (
+    SELECT service, level, to_timestamp(floor(epoch_ms(record_ts) / 3600000) * 3600) AS hour_start
+    FROM app_logs
+    WHERE service IS NOT NULL
+) h
+GROUP BY service, hour_start
+"""

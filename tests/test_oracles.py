@@ -26,6 +26,9 @@ CASES = [
     (jobs.late_drop_audit, sql.DROPPED_BY_PARTITION_CLOCK),
     (jobs.alert_windows_strict_per_service, sql.FINAL_ALERTS_SERVICE_CLOCK),
     (jobs.resumable_counts, sql.ERROR_WINDOW_COUNTS),
+    (jobs.alert_windows_final, sql.FINAL_ALERTS_PARTITION_CLOCK),
+    (jobs.late_drop_summary, sql.LATE_DROP_SUMMARY),
+    (jobs.service_error_rates, sql.SERVICE_ERROR_RATES),
 ]
 
 
