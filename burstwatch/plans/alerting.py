@@ -68,22 +68,17 @@ def _with_saved_counts(df: DataFrame, saved: AlertState | None) -> DataFrame:
     ).drop("_prior")
 
 
-def replay_alerts(
-    logs: DataFrame,
+def alerts_of_clocked(
+    rows: DataFrame,
     threshold: int = settings.DEFAULT_THRESHOLD,
     window_seconds: int = settings.DEFAULT_WINDOW_SECONDS,
-    clock_by: Sequence[str] = PARTITION_CLOCK,
     emit: str = "each",
     saved: AlertState | None = None,
     triggered_at=None,
     slice_rows: int = settings.DEFAULT_SLICE_ROWS,
 ) -> DataFrame:
-    """Alerts of the stage over `logs` (every row with a service counts).
-
-    Callers choose the counted rows: the error branch of typed logs, or the
-    whole error topic, whose records the stage does not re-check.
-    """
-    kept = kept_rows(logs, window_seconds, clock_by, saved, slice_rows)
+    """Alerts of rows that already carry their window and clock (see `clocked_rows`)."""
+    kept = drop_late(rows)
     if emit == "each":
         counts = running_count(kept, WINDOW_KEY, "seq", "errorCount", slice_rows)
     elif emit == "final":
@@ -95,19 +90,31 @@ def replay_alerts(
     return alert_project(breaches, threshold, window_seconds, triggered_at)
 
 
-def next_state(
+def replay_alerts(
     logs: DataFrame,
-    saved: AlertState | None,
+    threshold: int = settings.DEFAULT_THRESHOLD,
     window_seconds: int = settings.DEFAULT_WINDOW_SECONDS,
     clock_by: Sequence[str] = PARTITION_CLOCK,
+    emit: str = "each",
+    saved: AlertState | None = None,
+    triggered_at=None,
     slice_rows: int = settings.DEFAULT_SLICE_ROWS,
-) -> AlertState:
-    """State after `logs`: clocks advanced, counts of kept rows added.
+) -> DataFrame:
+    """Alerts of the stage over `logs` (every row with a service counts).
+
+    Callers choose the counted rows: the error branch of typed logs, or the
+    whole error topic, whose records the stage does not re-check.
+    """
+    rows = clocked_rows(logs, window_seconds, clock_by, saved, slice_rows)
+    return alerts_of_clocked(rows, threshold, window_seconds, emit, saved, triggered_at, slice_rows)
+
+
+def state_of_clocked(rows: DataFrame, saved: AlertState | None, clock_by: Sequence[str] = PARTITION_CLOCK) -> AlertState:
+    """State after rows that carry their window and clock: clocks advanced, kept counts added.
 
     Windows that every known domain has closed can take no more rows and
     are left out, so the state holds only open windows.
     """
-    rows = clocked_rows(logs, window_seconds, clock_by, saved, slice_rows)
     kept = drop_late(rows)
     clock = rows.groupBy(*clock_by).agg(F.max("record_ts").alias("clock"))
     counts = kept.groupBy("service", "window_start", "window_end").agg(F.count(F.lit(1)).alias("errorCount"))
@@ -119,3 +126,14 @@ def next_state(
     low = clock.agg(F.min("clock").alias("_low"))
     counts = counts.join(low.hint("broadcast"), F.col("window_end") > F.col("_low"), "left_semi")
     return AlertState(clock, counts)
+
+
+def next_state(
+    logs: DataFrame,
+    saved: AlertState | None,
+    window_seconds: int = settings.DEFAULT_WINDOW_SECONDS,
+    clock_by: Sequence[str] = PARTITION_CLOCK,
+    slice_rows: int = settings.DEFAULT_SLICE_ROWS,
+) -> AlertState:
+    """State after `logs`, starting from `saved` (see `state_of_clocked`)."""
+    return state_of_clocked(clocked_rows(logs, window_seconds, clock_by, saved, slice_rows), saved, clock_by)

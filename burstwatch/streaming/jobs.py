@@ -21,7 +21,7 @@ from burstwatch.operators.alerts import alert_notify, alert_project
 from burstwatch.operators.codec import classify_alert_records, classify_log_records, encode_alerts
 from burstwatch.operators.lateness import PARTITION_CLOCK
 from burstwatch.operators.windows import counted_errors, window_counts
-from burstwatch.plans.alerting import AlertState, next_state, replay_alerts
+from burstwatch.plans.alerting import AlertState, alerts_of_clocked, clocked_rows, state_of_clocked
 from burstwatch.plans.routing import routed_records
 from burstwatch.sources.tables import read_topic_stream
 from burstwatch.streaming import sinks
@@ -179,16 +179,16 @@ def alert_batch_writer(
             return
         prev = sinks.latest_before(spark, f"{state_root}/counts", batch_id)
         saved = _load_state(spark, state_root, prev) if prev is not None else None
-        batch = batch.persist()
+        rows = clocked_rows(batch, window_seconds, clock_by, saved).persist()
         try:
-            alerts = replay_alerts(batch, threshold, window_seconds, clock_by, "each", saved)
+            alerts = alerts_of_clocked(rows, threshold, window_seconds, "each", saved)
             wire = encode_alerts(alerts).withColumn("payload", F.encode(F.col("payload"), "UTF-8"))
             sinks.publish_batch(wire, alerts_root, batch_id)
-            state = next_state(batch, saved, window_seconds, clock_by)
+            state = state_of_clocked(rows, saved, clock_by)
             sinks.publish_batch(state.clock.select(*clock_by, "clock"), f"{state_root}/clock", batch_id)
             sinks.publish_batch(state.counts, f"{state_root}/counts", batch_id)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return run
 
