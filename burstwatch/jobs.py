@@ -22,7 +22,7 @@ from burstwatch.operators import codec, routing, stamp, windows
 from burstwatch.operators.lateness import PARTITION_CLOCK
 from burstwatch.operators.running import running_count
 from burstwatch.plans import alerting
-from burstwatch.plans.routing import routed_logs
+from burstwatch.plans.routing import destination, routed_logs, routed_records
 from burstwatch.sources.tables import read_table, read_topic_stream
 from burstwatch.streaming import jobs as streams
 from burstwatch.streaming import sinks
@@ -310,6 +310,19 @@ def _topology(spark: SparkSession, folder: str, out: str) -> str:
     return f"{out}/alerts"
 
 
+def alert_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole application as one batch plan: raw log records in, alerts out.
+
+    Records are decoded, validated and routed in one pass; the error
+    destination feeds the exact alert stage (per-partition zero grace, one
+    alert per count from the threshold on).  Bad records are left to the
+    quarantine of `log_decode_quarantine`.
+    """
+    routed = routed_records(read_table(spark, folder, "raw_log_records"))
+    errors = destination(routed, settings.ERROR_LOGS_TOPIC)
+    return alerting.replay_alerts(errors, THRESHOLD, WINDOW, PARTITION_CLOCK, "each").select(*ALERT_OUTPUT)
+
+
 def log_alert_topology(spark: SparkSession, folder: str) -> DataFrame:
     """Routing chained to exact alerting through the error destination."""
     out = run_folder(spark, "log_alert_topology")

@@ -126,3 +126,13 @@ def test_a_published_batch_is_not_written_again(spark, scratch):
     assert sinks.publish_batch(df, f"{scratch}/out", 1)
     assert spark.read.parquet(f"{scratch}/out").count() == 10
     assert sinks.latest_before(spark, f"{scratch}/out", 5) == 1
+
+
+def test_chained_streams_equal_the_batch_pipeline(spark, sf001):
+    from burstwatch import jobs
+
+    cols = ["service", "window_start", "window_end", "errorCount", "threshold", "windowSizeSeconds"]
+    streamed = jobs.log_alert_topology(spark, sf001).select(*cols)
+    batch = jobs.alert_pipeline(spark, sf001).select(*cols)
+    assert bag(streamed.collect()) == bag(batch.collect())
+    assert batch.count() > 0
