@@ -55,7 +55,13 @@ DECODED = T.StructType(
     ]
 )
 
-CLOCK_STATE = T.StructType([T.StructField("topic_partition", T.IntegerType()), T.StructField("clock", T.TimestampType())])
+CLOCK_DOMAIN_TYPES = {"topic_partition": T.IntegerType(), "service": T.StringType()}
+
+
+def clock_state_schema(clock_by: Sequence[str]) -> T.StructType:
+    """Schema of saved clocks: the domain columns, then `clock`."""
+    fields = [T.StructField(c, CLOCK_DOMAIN_TYPES.get(c, T.StringType())) for c in clock_by]
+    return T.StructType(fields + [T.StructField("clock", T.TimestampType())])
 COUNT_STATE = T.StructType(
     [
         T.StructField("service", T.StringType()),
@@ -152,8 +158,8 @@ def start_error_decode(
     return _start(writer, checkpoint, available_now, processing_time)
 
 
-def _load_state(spark: SparkSession, state_root: str, batch_id: int) -> AlertState:
-    clock = spark.read.schema(CLOCK_STATE).parquet(sinks.batch_path(f"{state_root}/clock", batch_id))
+def _load_state(spark: SparkSession, state_root: str, batch_id: int, clock_by: Sequence[str]) -> AlertState:
+    clock = spark.read.schema(clock_state_schema(clock_by)).parquet(sinks.batch_path(f"{state_root}/clock", batch_id))
     counts = spark.read.schema(COUNT_STATE).parquet(sinks.batch_path(f"{state_root}/counts", batch_id))
     return AlertState(clock, counts)
 
@@ -178,7 +184,7 @@ def alert_batch_writer(
         if sinks.is_published(spark, f"{state_root}/counts", batch_id):
             return
         prev = sinks.latest_before(spark, f"{state_root}/counts", batch_id)
-        saved = _load_state(spark, state_root, prev) if prev is not None else None
+        saved = _load_state(spark, state_root, prev, clock_by) if prev is not None else None
         rows = clocked_rows(batch, window_seconds, clock_by, saved).persist()
         try:
             alerts = alerts_of_clocked(rows, threshold, window_seconds, "each", saved)
@@ -202,10 +208,16 @@ def start_alerting(
     window_seconds: int = settings.DEFAULT_WINDOW_SECONDS,
     available_now: bool = True,
     processing_time: str | None = None,
+    clock_by: Sequence[str] = PARTITION_CLOCK,
 ) -> StreamingQuery:
-    """Count a stream of error logs and append exact alerts (see `plans.alerting`)."""
-    counted = errors.where(F.col("service").isNotNull()).select("seq", "topic_partition", "record_ts", "service")
-    writer = counted.writeStream.foreachBatch(alert_batch_writer(alerts_root, state_root, threshold, window_seconds))
+    """Count a stream of error logs and append exact alerts (see `plans.alerting`).
+
+    `clock_by` names the clock domains: topic partitions by default, or for
+    instance partition and service.
+    """
+    domains = [c for c in clock_by if c != "service"]
+    counted = errors.where(F.col("service").isNotNull()).select("seq", *domains, "record_ts", "service")
+    writer = counted.writeStream.foreachBatch(alert_batch_writer(alerts_root, state_root, threshold, window_seconds, clock_by))
     return _start(writer, checkpoint, available_now, processing_time)
 
 

@@ -136,3 +136,20 @@ def test_chained_streams_equal_the_batch_pipeline(spark, sf001):
     batch = jobs.alert_pipeline(spark, sf001).select(*cols)
     assert bag(streamed.collect()) == bag(batch.collect())
     assert batch.count() > 0
+
+
+def test_exact_alerting_with_a_clock_per_service(spark, sf001, scratch):
+    topic = f"{scratch}/errors"
+    rest = stage(sf001, "app_logs", topic, 3, 1)
+    clock_by = ("topic_partition", "service")
+
+    def run():
+        errors = windows.counted_errors(read_topic_stream(spark, topic, settings.TYPED_LOG, max_files_per_trigger=1))
+        streams.start_alerting(errors, f"{scratch}/alerts", f"{scratch}/state", f"{scratch}/cp", clock_by=clock_by).awaitTermination()
+
+    run()
+    rest()
+    run()
+    got = spark.read.parquet(f"{scratch}/alerts").select("service", "window_start", "errorCount")
+    batch = alerting.replay_alerts(windows.counted_errors(read_table(spark, sf001, "app_logs")), clock_by=clock_by, emit="each")
+    assert bag(got.collect()) == bag(batch.select("service", "window_start", "errorCount").collect())
