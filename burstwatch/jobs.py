@@ -316,10 +316,14 @@ def alert_pipeline(spark: SparkSession, folder: str) -> DataFrame:
     Records are decoded, validated and routed in one pass; the error
     destination feeds the exact alert stage (per-partition zero grace, one
     alert per count from the threshold on).  Bad records are left to the
-    quarantine of `log_decode_quarantine`.
+    quarantine of `log_decode_quarantine`.  The routed errors are written
+    once to the session's checkpoint folder before they are counted.
     """
     routed = routed_records(read_table(spark, folder, "raw_log_records"))
-    errors = destination(routed, settings.ERROR_LOGS_TOPIC)
+    errors = destination(routed, settings.ERROR_LOGS_TOPIC).select("seq", "topic_partition", "service", "record_ts")
+    # The replay reads its input in several branches; a reliable checkpoint of
+    # the four counted columns decodes the records once and cuts the lineage.
+    errors = errors.checkpoint()
     return alerting.replay_alerts(errors, THRESHOLD, WINDOW, PARTITION_CLOCK, "each").select(*ALERT_OUTPUT)
 
 
