@@ -41,10 +41,6 @@ def _absent_or_null(kind: Column) -> Column:
     return kind.isNull() | (kind == "VOID")
 
 
-def _scalar(kind: Column) -> Column:
-    return ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
-
-
 def stop_on_bad(reason: Column, what: str) -> Column:
     """A filter that raises on the first row with a reason."""
     message = F.concat(F.lit(f"undecodable {what} record at seq "), F.col("seq").cast("string"), F.lit(": "), reason)
@@ -97,8 +93,9 @@ def classify_log_records(records: DataFrame) -> DataFrame:
 
     `reason` is NULL for a record that decodes.  The JSON text `null` is a
     null event: it is not bad and holds no log.  A level may be one of the
-    names or its ordinal 0, 1, 2; a time an integer array or ISO text.
-    The payload is parsed once into a VARIANT and every check reads it.
+    names or its ordinal 0, 1, 2; a time an integer array or ISO text.  A
+    text field holding another JSON value keeps that value as text.  The
+    payload is parsed once into a VARIANT and every check reads it.
     """
     d = _parsed(records)
     v = F.col("_v")
@@ -107,7 +104,6 @@ def classify_log_records(records: DataFrame) -> DataFrame:
         _keys=json_object_keys_of(v),
         _level_kind=json_field_kind(v, "level"),
         _level_text=json_field(v, "level", "string"),
-        **{f"_{n}_kind": json_field_kind(v, n) for n in ("id", "service", "message")},
         **{f"_{n}": json_field(v, n, "string") for n in ("id", "service", "message")},
     )
     d = _time_parts(d, "timestamp", "_ts")
@@ -120,10 +116,6 @@ def classify_log_records(records: DataFrame) -> DataFrame:
         ),
     )
     level_ok = _absent_or_null(level_kind) | F.col("_level").isNotNull()
-    strings_ok = F.lit(True)
-    for name in ("id", "service", "message"):
-        k = F.col(f"_{name}_kind")
-        strings_ok = strings_ok & (_absent_or_null(k) | _scalar(k))
     allowed = F.array(*[F.lit(x) for x in settings.LOG_FIELDS])
     keys = F.col("_keys")
     null_event = F.coalesce(F.is_variant_null(v), F.lit(False)) & F.col("_utf8")
@@ -135,7 +127,6 @@ def classify_log_records(records: DataFrame) -> DataFrame:
         .when(null_event, F.lit(None).cast("string"))
         .when(keys.isNull(), F.lit("not a json object"))
         .when(F.size(F.array_except(keys, allowed)) > 0, F.lit("unknown field"))
-        .when(~strings_ok, F.lit("field of the wrong kind"))
         .when(~level_ok, F.lit("unknown level"))
         .when(~F.col("_ts_ok"), F.lit("unreadable timestamp"))
     )

@@ -76,3 +76,61 @@ def test_branches_partition_the_valid_rows(spark, levels):
             branches[r.seq] = topic
     assert routed == branches
     assert set(routed) <= {r.seq for r in routing.valid_logs(logs).collect()}
+
+
+scalar = st.one_of(st.none(), st.booleans(), st.integers(-3, 5), st.integers(), st.floats(allow_nan=False, allow_infinity=False), text)
+time_value = st.one_of(
+    st.lists(st.integers(-1, 2100), min_size=0, max_size=8),
+    st.lists(st.integers(0, 61), min_size=5, max_size=7),
+    st.builds(lambda t, n: py_array(t)[:n] if n else py_array(t), st.datetimes(min_value=dt.datetime(1900, 1, 1)), st.integers(0, 7)),
+    st.sampled_from(["2026-03-02T10:11", "2026-03-02T10:11:12.5", "2026-03-02 10:11", "2026-13-02T10:11", "x"]),
+    scalar,
+)
+field_value = {
+    "id": scalar,
+    "level": st.one_of(st.sampled_from(["INFO", "WARN", "ERROR", "info", "", "1"]), st.integers(-1, 3), scalar),
+    "service": scalar,
+    "message": st.one_of(scalar, st.lists(st.integers(), max_size=2), st.dictionaries(st.text(max_size=3), st.integers(), max_size=2)),
+    "timestamp": time_value,
+    "host": scalar,
+}
+
+
+@st.composite
+def payload(draw):
+    names = draw(st.lists(st.sampled_from(list(field_value)), unique=True, max_size=6))
+    obj = {n: draw(field_value[n]) for n in names}
+    out = json.dumps(obj, ensure_ascii=draw(st.booleans()), indent=draw(st.sampled_from([None, 2])))
+    cut = draw(st.one_of(st.none(), st.integers(0, max(len(out) - 1, 0))))
+    form = draw(st.sampled_from(["object", "object", "object", "cut", "null", "array", "bytes"]))
+    if form == "cut" and cut is not None:
+        out = out[:cut]
+    elif form == "null":
+        out = draw(st.sampled_from(["null", " null ", "\nnull"]))
+    elif form == "array":
+        out = "[" + out + "]"
+    data = out.encode("utf-8")
+    if form == "bytes":
+        data = draw(st.sampled_from([b"", b"\xff" + data, data[:1] + b"\xc3"]))
+    return data
+
+
+@hsettings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(st.lists(payload(), min_size=1, max_size=80))
+def test_decoding_random_payloads_matches_plain_python(spark, payloads):
+    from tests.helpers import wire_df
+    from tests.test_wire import Bad, py_decode_log, same
+
+    good, bad = [], set()
+    for i, p in enumerate(payloads):
+        try:
+            d = py_decode_log(p)
+        except Bad:
+            bad.add(i)
+            continue
+        if d is not None:
+            good.append((i, *d))
+    decoded = codec.decode_logs(wire_df(spark, payloads))
+    got = decoded.rows.select("seq", "id", "level", "service", "message", "timestamp").collect()
+    assert {r.seq for r in decoded.quarantine.collect()} == bad
+    assert same({r[0]: tuple(r[1:]) for r in got}, {g[0]: g[1:] for g in good})
