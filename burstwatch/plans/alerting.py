@@ -109,11 +109,19 @@ def replay_alerts(
     return alerts_of_clocked(rows, threshold, window_seconds, emit, saved, triggered_at, slice_rows)
 
 
-def state_of_clocked(rows: DataFrame, saved: AlertState | None, clock_by: Sequence[str] = PARTITION_CLOCK) -> AlertState:
+def state_of_clocked(
+    rows: DataFrame,
+    saved: AlertState | None,
+    clock_by: Sequence[str] = PARTITION_CLOCK,
+    prune_closed: bool = True,
+) -> AlertState:
     """State after rows that carry their window and clock: clocks advanced, kept counts added.
 
-    Windows that every known domain has closed can take no more rows and
-    are left out, so the state holds only open windows.
+    With `prune_closed`, windows that every known domain has closed are left
+    out, so the state holds only open windows.  That is exact when all
+    domains (topic partitions) are seen from the start; when a new domain
+    may appear later with rows for old windows, pass False and keep every
+    window's count.
     """
     kept = drop_late(rows)
     clock = rows.groupBy(*clock_by).agg(F.max("record_ts").alias("clock"))
@@ -123,8 +131,9 @@ def state_of_clocked(rows: DataFrame, saved: AlertState | None, clock_by: Sequen
         counts = counts.unionByName(saved.counts).groupBy("service", "window_start", "window_end").agg(
             F.sum("errorCount").cast("bigint").alias("errorCount")
         )
-    low = clock.agg(F.min("clock").alias("_low"))
-    counts = counts.join(low.hint("broadcast"), F.col("window_end") > F.col("_low"), "left_semi")
+    if prune_closed:
+        low = clock.agg(F.min("clock").alias("_low"))
+        counts = counts.join(F.broadcast(low), F.col("window_end") > F.col("_low"), "left_semi")
     return AlertState(clock, counts)
 
 

@@ -170,6 +170,7 @@ def alert_batch_writer(
     threshold: int = settings.DEFAULT_THRESHOLD,
     window_seconds: int = settings.DEFAULT_WINDOW_SECONDS,
     clock_by: Sequence[str] = PARTITION_CLOCK,
+    prune_closed: bool = True,
 ):
     """The `foreachBatch` function of the exact alert stage.
 
@@ -190,7 +191,7 @@ def alert_batch_writer(
             alerts = alerts_of_clocked(rows, threshold, window_seconds, "each", saved)
             wire = encode_alerts(alerts).withColumn("payload", F.encode(F.col("payload"), "UTF-8"))
             sinks.publish_batch(wire, alerts_root, batch_id)
-            state = state_of_clocked(rows, saved, clock_by)
+            state = state_of_clocked(rows, saved, clock_by, prune_closed)
             sinks.publish_batch(state.clock.select(*clock_by, "clock"), f"{state_root}/clock", batch_id)
             sinks.publish_batch(state.counts, f"{state_root}/counts", batch_id)
         finally:
@@ -209,15 +210,19 @@ def start_alerting(
     available_now: bool = True,
     processing_time: str | None = None,
     clock_by: Sequence[str] = PARTITION_CLOCK,
+    prune_closed: bool = True,
 ) -> StreamingQuery:
     """Count a stream of error logs and append exact alerts (see `plans.alerting`).
 
     `clock_by` names the clock domains: topic partitions by default, or for
-    instance partition and service.
+    instance partition and service.  `prune_closed` drops closed windows
+    from the state (see `plans.alerting.state_of_clocked`).
     """
     domains = [c for c in clock_by if c != "service"]
     counted = errors.where(F.col("service").isNotNull()).select("seq", *domains, "record_ts", "service")
-    writer = counted.writeStream.foreachBatch(alert_batch_writer(alerts_root, state_root, threshold, window_seconds, clock_by))
+    writer = counted.writeStream.foreachBatch(
+        alert_batch_writer(alerts_root, state_root, threshold, window_seconds, clock_by, prune_closed)
+    )
     return _start(writer, checkpoint, available_now, processing_time)
 
 
