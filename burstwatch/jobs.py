@@ -409,3 +409,32 @@ def service_error_rates(spark: SparkSession, folder: str) -> DataFrame:
         "errors",
         (F.col("errors") / F.col("logs")).alias("error_share"),
     )
+
+
+WIRE_TOPICS = (
+    (settings.RAW_LOGS_TOPIC, "raw_log_records"),
+    (settings.ERROR_LOGS_TOPIC, "error_log_records"),
+    (settings.ALERTS_TOPIC, "alert_records"),
+)
+
+
+def redelivery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per wire topic: records, distinct deliveries, and redelivered copies.
+
+    A redelivery repeats an earlier record's partition, key, broker time and
+    payload under a new offset.  Delivery is at least once and nothing
+    downstream removes copies, so this sizes how much the counts include
+    twice.  Copies are counted with a partial aggregate, so a large group of
+    copies costs one row per task.
+    """
+    tables = [
+        read_table(spark, folder, name).select(F.lit(topic).alias("topic"), "topic_partition", "record_key", "record_ts", "payload")
+        for topic, name in WIRE_TOPICS
+    ]
+    records = tables[0].unionByName(tables[1]).unionByName(tables[2])
+    copies = records.groupBy("topic", "topic_partition", "record_key", "record_ts", "payload").agg(F.count(F.lit(1)).alias("n"))
+    return copies.groupBy("topic").agg(
+        F.sum("n").cast("bigint").alias("records"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        F.sum(F.col("n") - 1).cast("bigint").alias("redelivered"),
+    )

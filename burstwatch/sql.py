@@ -121,3 +121,19 @@ FROM (
 ) h
 GROUP BY service, hour_start
 """
+
+REDELIVERY_SUMMARY = """
+SELECT topic, CAST(sum(n) AS BIGINT) AS records, count(*) AS distinct_records, CAST(sum(n - 1) AS BIGINT) AS redelivered
+FROM (
+    SELECT topic, topic_partition, record_key, record_ts, payload, count(*) AS n
+    FROM (
+        SELECT 'raw-logs' AS topic, topic_partition, record_key, record_ts, payload FROM raw_log_records
+        UNION ALL
+        SELECT 'error-logs', topic_partition, record_key, record_ts, payload FROM error_log_records
+        UNION ALL
+        SELECT 'alerts', topic_partition, record_key, record_ts, payload FROM alert_records
+    ) r
+    GROUP BY topic, topic_partition, record_key, record_ts, payload
+) c
+GROUP BY topic
+"""

@@ -29,6 +29,7 @@ CASES = [
     (jobs.alert_windows_final, sql.FINAL_ALERTS_PARTITION_CLOCK),
     (jobs.late_drop_summary, sql.LATE_DROP_SUMMARY),
     (jobs.service_error_rates, sql.SERVICE_ERROR_RATES),
+    (jobs.redelivery_summary, sql.REDELIVERY_SUMMARY),
 ]
 
 
