@@ -153,3 +153,28 @@ def test_exact_alerting_with_a_clock_per_service(spark, sf001, scratch):
     got = spark.read.parquet(f"{scratch}/alerts").select("service", "window_start", "errorCount")
     batch = alerting.replay_alerts(windows.counted_errors(read_table(spark, sf001, "app_logs")), clock_by=clock_by, emit="each")
     assert bag(got.collect()) == bag(batch.select("service", "window_start", "errorCount").collect())
+
+
+def test_live_updates_on_ordered_input_end_at_the_batch_counts(spark, sf001, scratch):
+    import pyarrow as pa
+
+    table = pq.read_table(table_path(sf001, "app_logs")).sort_by("record_ts")
+    stamps = sorted(set(table.column("record_ts").to_pylist()))
+    cuts = [stamps[len(stamps) * i // 3] for i in range(1, 3)]
+    os.makedirs(f"{scratch}/logs")
+    bounds = [None, *cuts, None]
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        mask = pa.array([True] * table.num_rows)
+        if lo is not None:
+            mask = pc.and_(mask, pc.greater_equal(table["record_ts"], lo))
+        if hi is not None:
+            mask = pc.and_(mask, pc.less(table["record_ts"], hi))
+        pq.write_table(table.filter(mask), f"{scratch}/logs/chunk-{i:03d}.parquet")
+    logs = read_topic_stream(spark, f"{scratch}/logs", settings.TYPED_LOG, max_files_per_trigger=1)
+    streams.start_update_alerts(logs, f"{scratch}/alerts", f"{scratch}/cp").awaitTermination()
+    alerts = spark.read.parquet(f"{scratch}/alerts")
+    assert alerts.where("errorCount < 3").count() == 0
+    last = alerts.groupBy("service", "window_start").agg(F.max("errorCount").alias("errorCount"))
+    want = windows.threshold_filter(windows.error_window_counts(read_table(spark, sf001, "app_logs")), 3)
+    assert bag(last.collect()) == bag(want.select("service", "window_start", "errorCount").collect())
+    assert alerts.select("batch_id").distinct().count() >= 1
