@@ -30,22 +30,25 @@ def read_topic_stream(
     schema: T.StructType,
     name: str | None = None,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a topic folder as a stream, from its earliest file.
 
-    With `name`, only files called `<name>.parquet` (or files under such a
-    folder) are read, so one folder may hold several tables.  The file
+    With `name`, only files named `<name>.parquet`, anywhere below the
+    folder, are read, so one folder may hold several tables.  The file
     source remembers in the query's checkpoint which files it has read: a
     restart continues with the files that arrived since, and the first run
-    starts at the earliest file.  Per-trigger limits bound the size of a
-    micro-batch, which bounds every stateful group.
+    starts at the earliest file.  A per-trigger limit, in files or in bytes
+    (one of the two), bounds the size of a micro-batch, which bounds every
+    stateful group.
     """
+    if max_files_per_trigger is not None and max_bytes_per_trigger is not None:
+        raise ValueError("set max_files_per_trigger or max_bytes_per_trigger, not both")
     reader = spark.readStream.schema(schema).format("parquet")
     if name is not None:
         reader = reader.option("pathGlobFilter", f"{name}.parquet").option("recursiveFileLookup", "true")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     if max_bytes_per_trigger is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", str(int(max_bytes_per_trigger)))
     return reader.load(folder)

@@ -178,3 +178,17 @@ def test_live_updates_on_ordered_input_end_at_the_batch_counts(spark, sf001, scr
     want = windows.threshold_filter(windows.error_window_counts(read_table(spark, sf001, "app_logs")), 3)
     assert bag(last.collect()) == bag(want.select("service", "window_start", "errorCount").collect())
     assert alerts.select("batch_id").distinct().count() >= 1
+
+
+def test_a_byte_limit_cuts_the_stream_into_batches(spark, sf001, scratch):
+    import pytest
+
+    topic = f"{scratch}/raw"
+    stage(sf001, "raw_log_records", topic, 4, 4)
+    with pytest.raises(ValueError):
+        read_topic_stream(spark, topic, settings.WIRE_RECORD, max_files_per_trigger=1, max_bytes_per_trigger=1)
+    stream = read_topic_stream(spark, topic, settings.WIRE_RECORD, max_bytes_per_trigger=1)
+    query = stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 4
+    assert spark.read.parquet(f"{scratch}/out").count() == read_table(spark, sf001, "raw_log_records").count()
