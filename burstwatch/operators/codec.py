@@ -240,7 +240,7 @@ def classify_alert_records(records: DataFrame) -> DataFrame:
         {
             "service": F.col("_service"),
             "errorCount": F.coalesce(F.col("_count"), F.lit(0).cast("bigint")),
-            "threshold": F.coalesce(threshold, F.lit(0)).cast("int"),
+            "threshold": F.coalesce(threshold, F.lit(0)).try_cast("int"),
             "windowSizeSeconds": F.col("_label"),
             "triggeredAt": F.col("_trig"),
             "empty": empty,

@@ -251,3 +251,27 @@ def test_notification_line(spark):
     assert lines[2].endswith("Triggered at: 2026-03-02T10:00:01.123456")
     iso = df.select(iso_local_text(F.col("triggeredAt")).alias("i")).collect()
     assert [r.i for r in iso] == ["2026-03-02T10:00", "2026-03-02T10:00:01.500", "2026-03-02T10:00:01.123456"]
+
+
+def test_dirty_alert_records(spark):
+    # Made-up alert payloads covering the listener's lenient rules and each kind of bad input.
+    payloads = [
+        '{"service":"pay","errorCount":4,"threshold":3,"windowSizeSeconds":"60s","triggeredAt":[2026,3,2,10,0,1,500000000]}',
+        '{"service":"pay","windowStart":[2026,3,2,10,0],"triggeredAt":"2026-03-02T10:00:01.5"}',
+        "null",
+        None,
+        "",
+        '{"service":"pay","errorCount":"4"}',
+        '{"service":7}',
+        '{"threshold":3000000000}',
+        '{"service":"pay","errorCo',
+    ]
+    d = codec.decode_alerts(wire_df(spark, payloads))
+    rows = {r.seq: r for r in d.rows.collect()}
+    assert sorted(rows) == [0, 1]
+    assert (rows[0].errorCount, rows[0].threshold, rows[0].windowSizeSeconds) == (4, 3, "60s")
+    assert (rows[1].errorCount, rows[1].threshold, rows[1].windowSizeSeconds) == (0, 0, None)
+    assert rows[0].triggeredAt == rows[1].triggeredAt == dt.datetime(2026, 3, 2, 10, 0, 1, 500000)
+    assert sorted(r.seq for r in d.quarantine.collect()) == [4, 5, 6, 7, 8]
+    with pytest.raises(Exception, match="undecodable alert record at seq 4"):
+        codec.decode_alerts(wire_df(spark, payloads), on_error="fail").rows.collect()
