@@ -134,3 +134,43 @@ def test_decoding_random_payloads_matches_plain_python(spark, payloads):
     got = decoded.rows.select("seq", "id", "level", "service", "message", "timestamp").collect()
     assert {r.seq for r in decoded.quarantine.collect()} == bad
     assert same({r[0]: tuple(r[1:]) for r in got}, {g[0]: g[1:] for g in good})
+
+
+alert_value = {
+    "service": scalar,
+    "errorCount": st.one_of(st.integers(-5, 50), st.integers(), scalar),
+    "threshold": st.one_of(st.sampled_from([3, 10]), st.integers(), scalar),
+    "windowSizeSeconds": st.one_of(st.sampled_from(["60s", "300s"]), scalar),
+    "triggeredAt": time_value,
+    "windowStart": time_value,
+}
+
+
+@st.composite
+def alert_payload(draw):
+    names = draw(st.lists(st.sampled_from(list(alert_value)), unique=True, max_size=6))
+    out = json.dumps({n: draw(alert_value[n]) for n in names}, separators=(",", ":"))
+    form = draw(st.sampled_from(["object", "object", "object", "cut", "null", "none", "empty"]))
+    if form == "cut":
+        return out[: draw(st.integers(0, max(len(out) - 1, 0)))].encode("utf-8")
+    return {"null": b"null", "none": None, "empty": b""}.get(form, out.encode("utf-8"))
+
+
+@hsettings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(st.lists(alert_payload(), min_size=1, max_size=80))
+def test_alert_decoding_random_payloads_matches_plain_python(spark, payloads):
+    from tests.helpers import bag, wire_df
+    from tests.test_wire import Bad, py_decode_alert
+
+    good, bad = [], set()
+    for i, p in enumerate(payloads):
+        try:
+            d = py_decode_alert(p)
+        except Bad:
+            bad.add(i)
+            continue
+        if d is not None:
+            good.append((i, *d))
+    decoded = codec.decode_alerts(wire_df(spark, payloads))
+    assert {r.seq for r in decoded.quarantine.collect()} == bad
+    assert bag(decoded.rows.select("seq", *codec.ALERT_COLUMNS).collect()) == bag(good)
