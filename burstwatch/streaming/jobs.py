@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from burstwatch import settings
 from burstwatch.operators.alerts import alert_notify, alert_project
-from burstwatch.operators.codec import classify_alert_records, classify_log_records, encode_alerts
+from burstwatch.operators.codec import classify_alert_records, classify_log_records, encode_alerts, has_wire_level, log_payload
+from burstwatch.operators.stamp import log_stamp
 from burstwatch.operators.lateness import PARTITION_CLOCK
 from burstwatch.operators.windows import counted_errors, window_counts
 from burstwatch.plans.alerting import AlertState, alerts_of_clocked, clocked_rows, state_of_clocked
@@ -332,3 +333,30 @@ def start_update_alerts(
 
     writer = counts.writeStream.outputMode("update").foreachBatch(run)
     return _start(writer, checkpoint, available_now, processing_time)
+
+
+def start_publishing(
+    requests: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Stamp a stream of requested log lines and append them as wire records keyed by id.
+
+    Each line gets a new UUID and the micro-batch's local time.  Output is
+    partitioned by `outcome`: `published` rows carry `record_key` and the
+    wire `payload`; `quarantine` rows are lines whose level has no wire form.
+    The file sink commits each micro-batch once, so a retried batch adds
+    nothing.
+    """
+    stamped = log_stamp(requests)
+    ok = has_wire_level()
+    out_df = stamped.select(
+        "*",
+        F.when(ok, F.col("id")).alias("record_key"),
+        F.when(ok, log_payload("timestamp")).alias("payload"),
+        F.when(ok, F.lit("published")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+    writer = out_df.writeStream.format("parquet").option("path", out).partitionBy("outcome").outputMode("append")
+    return _start(writer, checkpoint, available_now, processing_time)

@@ -22,16 +22,16 @@ from burstwatch.streaming import sinks
 from tests.helpers import bag
 
 
-def stage(source: str, name: str, folder: str, parts: int, first: int) -> callable:
-    """Write the first `first` of `parts` seq slices of a table now; return a function adding the rest."""
+def stage(source: str, name: str, folder: str, parts: int, first: int, order: str = "seq") -> callable:
+    """Write the first `first` of `parts` slices of a table by `order` now; return a function adding the rest."""
     table = pq.read_table(table_path(source, name))
-    seq = table.column("seq").to_pylist()
+    seq = table.column(order).to_pylist()
     lo, hi = min(seq), max(seq) + 1
     cuts = [lo + (hi - lo) * i // parts for i in range(parts + 1)]
     os.makedirs(folder, exist_ok=True)
 
     def write(i):
-        mask = pc.and_(pc.greater_equal(table["seq"], cuts[i]), pc.less(table["seq"], cuts[i + 1]))
+        mask = pc.and_(pc.greater_equal(table[order], cuts[i]), pc.less(table[order], cuts[i + 1]))
         pq.write_table(table.filter(mask), f"{folder}/chunk-{i:03d}.parquet")
 
     for i in range(first):
@@ -192,3 +192,25 @@ def test_a_byte_limit_cuts_the_stream_into_batches(spark, sf001, scratch):
     query.awaitTermination()
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 4
     assert spark.read.parquet(f"{scratch}/out").count() == read_table(spark, sf001, "raw_log_records").count()
+
+
+def test_publishing_stream_stamps_each_line_once(spark, sf001, scratch):
+    topic = f"{scratch}/requests"
+    rest = stage(sf001, "log_requests", topic, 2, 1, order="request_id")
+    for _ in range(2):
+        requests = read_topic_stream(spark, topic, settings.LOG_REQUEST, max_files_per_trigger=1)
+        streams.start_publishing(requests, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+        rest()
+    out = spark.read.parquet(f"{scratch}/out").cache()
+    lines = read_table(spark, sf001, "log_requests")
+    published = out.where("outcome = 'published'")
+    assert out.count() == lines.count()
+    assert published.count() == lines.where(F.col("level").isNull() | F.col("level").isin(*settings.LEVELS)).count()
+    assert out.select("id").distinct().count() == out.count()
+    assert published.where("record_key != id").count() == 0
+    assert out.select("timestamp").distinct().count() <= 2
+    decoded = codec.decode_logs(published.select(
+        F.col("request_id").alias("seq"), F.lit(0).alias("topic_partition"), F.col("request_id").alias("partition_offset"),
+        F.current_timestamp().alias("record_ts"), "record_key", F.encode("payload", "UTF-8").alias("payload"),
+    ))
+    assert decoded.quarantine.count() == 0
