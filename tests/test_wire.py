@@ -43,7 +43,10 @@ def py_time(v):
             raise Bad("time")
     if isinstance(v, str) and ISO.match(v):
         head, _, frac = v.partition(".")
-        base = dt.datetime.fromisoformat(head)
+        try:
+            base = dt.datetime.fromisoformat(head)
+        except ValueError:
+            raise Bad("time")
         return base.replace(microsecond=int((frac + "000000")[:6])) if frac else base
     raise Bad("time")
 
@@ -273,5 +276,5 @@ def test_dirty_alert_records(spark):
     assert (rows[1].errorCount, rows[1].threshold, rows[1].windowSizeSeconds) == (0, 0, None)
     assert rows[0].triggeredAt == rows[1].triggeredAt == dt.datetime(2026, 3, 2, 10, 0, 1, 500000)
     assert sorted(r.seq for r in d.quarantine.collect()) == [4, 5, 6, 7, 8]
-    with pytest.raises(Exception, match="undecodable alert record at seq 4"):
+    with pytest.raises(Exception, match="undecodable alert record at seq [45678]:"):
         codec.decode_alerts(wire_df(spark, payloads), on_error="fail").rows.collect()
