@@ -141,8 +141,14 @@ class PieceLattice:
         while len(active):
             group = group_of[position]
             uniform = (mix(keys[active] + np.uint64(step)) >> np.uint64(11)) * 2.0**-53
-            edge = np.searchsorted(until, before[group] + uniform * (until[tails[group]] - before[group]), "right")
-            edge = np.clip(edge, heads[group], tails[group])
+            edge, least = tails[group], heads[group]
+            mark = before[group] + uniform * (until[edge] - before[group])
+            # The longest piece comes last and is the likeliest, so most draws end at once.
+            wrong = np.flatnonzero((edge > least) & (mark < until[edge - 1]))
+            while len(wrong):
+                edge[wrong] -= 1
+                at = edge[wrong]
+                wrong = wrong[(at > least[wrong]) & (mark[wrong] < until[at - 1])]
             drawn.append((active, piece[edge]))
             position = left[edge]
             on = position > starts[word[active]]
