@@ -26,23 +26,16 @@ from burstwatch.plans.routing import destination, routed_logs, routed_records
 from burstwatch.sources.tables import read_table, read_topic_stream
 from burstwatch.streaming import jobs as streams
 from burstwatch.streaming import sinks
+from burstwatch.workspace import shared_folder
 
 THRESHOLD = settings.DEFAULT_THRESHOLD
 WINDOW = settings.DEFAULT_WINDOW_SECONDS
 LOG_COLUMNS = list(settings.ENVELOPE_FIELDS) + ["id", "level", "service", "message", "event_time"]
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared folder for checkpoints")
-    return root.rstrip("/")
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job` under the work root."""
-    return f"{work_root(spark)}/burstwatch/{job}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/burstwatch/{job}-{uuid.uuid4().hex}"
 
 
 def _await(query) -> None:
