@@ -9,10 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstwatch.llm import decontaminate, exact_copies, jaccard_join, quality, segmentation
+from burstwatch.llm import (
+    decontaminate,
+    exact_copies,
+    jaccard_join,
+    line_templates,
+    quality,
+    repeated_spans,
+    secrets,
+    segmentation,
+    warc,
+)
 from burstwatch.sources.tables import read_table
 
 #: Texts with a lower score count as bad.
@@ -60,3 +70,38 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     pieces = segmentation.encode(docs, vocabulary_file())
     return pieces.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+
+
+def lines_without_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that recur across documents with other field values."""
+    docs = line_templates.drop_template_lines(read_table(spark, folder, "documents"))
+    return docs.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What a web archive of all pages holds for each of them, read back through its index."""
+    pages = read_table(spark, folder, "pages")
+    kind = pages.schema["page_id"].dataType
+    records = warc.read_archive(warc.write_archive(pages))
+    return records.select(
+        F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind), "url"
+    )
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
+    cut = repeated_spans.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, openly or in encoded parts."""
+    found = secrets.add_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def joined(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("open_secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(joined("open_secrets"), 256).alias("base_sha256"), joined("secrets").alias("spans"))
