@@ -14,6 +14,7 @@ passage that a third of all texts share reaches a group once per task only.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,8 @@ from burstwatch.workspace import save_table
 SPAN = 50
 #: Bytes of the short strings; SPAN - ANCHOR + 1 of them lie in a span.
 ANCHOR = 16
-#: Bytes of text whose anchors make one group.
-GROUP_BYTES = 16 << 20
+#: Bytes of text whose anchors make one group, and whose stretches do.
+ANCHOR_GROUP_BYTES, STRETCH_GROUP_BYTES = 32 << 20, 4 << 20
 _LAST = np.iinfo(np.int64).max
 _KEYS = ["place", "mark"]
 
@@ -106,7 +107,7 @@ def _anchors_of_texts(groups: int):
             several = np.zeros(len(short), bool)
             several[1:] |= ~head[1:]
             several[:-1] |= ~head[1:]
-            rows = [(-1, int(places[k]), int(marks[k]), found.tobytes(), b"", b"") for k, found in _per_owner(owner[several], short[several])]
+            rows = [(_settled(k), int(places[k]), int(marks[k]), found.tobytes(), b"", b"") for k, found in _per_owner(owner[several], short[several])]
             short, owner = short[head], owner[head]
             names = np.stack([places, marks], axis=1)
             for group, part in _by_group(short):
@@ -117,6 +118,11 @@ def _anchors_of_texts(groups: int):
     return find
 
 
+def _settled(number: int) -> int:
+    """A negative group, for rows that only pass through the shuffle."""
+    return -1 - number
+
+
 def _per_owner(owner: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(owner, kind="stable")
     owner, values = owner[order], values[order]
@@ -141,6 +147,9 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The anchors of a group that several batches sent, for each text that sent them."""
     for part, rows in _groups(batches):
+        if part < 0:
+            yield _packed([(row["place"], row["mark"], row["anchors"]) for row in rows], _REPLY)
+            continue
         anchors = np.concatenate([np.frombuffer(row["anchors"], np.uint32) for row in rows])
         names = [np.frombuffer(row["places"], np.int64).reshape(-1, 2) for row in rows]
         base = np.cumsum([0] + [len(name) for name in names])
@@ -170,7 +179,7 @@ def _combined(data: np.ndarray, first: np.ndarray, stop: np.ndarray, place: np.n
     return number, place > earliest[number], shown
 
 
-def _stretches(groups: int):
+def _stretches(anchor_groups: int, groups: int):
     """Stretches with shared anchors, sent to the anchor's group unless an equal one of the batch is earlier."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,19 +189,19 @@ def _stretches(groups: int):
             parts = []
             for a, b in slices(bounds):
                 text, first, last, anchors = anchored_runs(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
-                short, cuts = _short(anchors, groups), np.searchsorted(text, np.arange(b - a + 1))
+                short, cuts = _short(anchors, anchor_groups), np.searchsorted(text, np.arange(b - a + 1))
                 for k in range(b - a):
                     own = slice(cuts[k], cuts[k + 1])
                     shared = np.concatenate([np.frombuffer(found, np.uint64) for found in batch.column(3)[a + k].as_py() or [b""]])
                     take = np.flatnonzero(np.isin(short[own], shared)) + cuts[k]
                     if len(take):
-                        parts.append((np.full(len(take), a + k), first[take] + bounds[a], last[take] + bounds[a] + SPAN, short[take]))
+                        parts.append((np.full(len(take), a + k), first[take] + bounds[a], last[take] + bounds[a] + SPAN, _short(anchors[take], groups)))
             if not parts:
                 continue
             owner, first, stop, short = (np.concatenate(part) for part in zip(*parts, strict=True))
             _, covered, _ = _combined(data, first, stop, places[owner])
             at = np.stack([first, stop], axis=1) - bounds[owner][:, None]
-            rows = [(-1, int(places[k]), int(marks[k]), at[found].tobytes(), *[b""] * 5) for k, found in _per_owner(owner[covered], np.flatnonzero(covered))]
+            rows = [(_settled(k), int(places[k]), int(marks[k]), at[found].tobytes(), *[b""] * 5) for k, found in _per_owner(owner[covered], np.flatnonzero(covered))]
             left = np.flatnonzero(~covered)
             left = left[np.argsort(short[left] >> np.uint64(32), kind="stable")]
             names = np.stack([places, marks], axis=1)
@@ -201,8 +210,8 @@ def _stretches(groups: int):
                 who, index = np.unique(owner[own], return_inverse=True)
                 body = b"".join(data[a:b].tobytes() for a, b in zip(first[own], stop[own], strict=True))
                 rows.append((
-                    group, 0, 0, b"", body, (stop - first)[own].astype(np.int64).tobytes(), index.astype(np.int64).tobytes(),
-                    at[own, 0].tobytes(), names[who].tobytes(),
+                    group, 0, 0, b"", zlib.compress(body, 1), (stop - first)[own].astype(np.int32).tobytes(), index.astype(np.int32).tobytes(),
+                    at[own, 0].astype(np.int32).tobytes(), names[who].tobytes(),
                 ))
             yield _packed(rows, _STRETCH)
 
@@ -243,12 +252,15 @@ def earlier_spans(data: np.ndarray, bounds: np.ndarray, place: np.ndarray) -> np
 
 def _covered_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of a group's stretches that an earlier text holds."""
-    for _, rows in _groups(batches):
-        data = np.frombuffer(b"".join(row["text"] for row in rows), np.uint8)
-        lengths, inner, starts = (np.concatenate([np.frombuffer(row[name], np.int64) for row in rows]) for name in ("lengths", "owners", "starts"))
+    for part, rows in _groups(batches):
+        if part < 0:
+            yield _packed([(row["place"], row["mark"], row["covered"]) for row in rows], _COVER)
+            continue
+        data = np.frombuffer(b"".join(zlib.decompress(row["text"]) for row in rows), np.uint8)
+        lengths, inner, starts = (np.concatenate([np.frombuffer(row[name], np.int32) for row in rows]).astype(np.int64) for name in ("lengths", "owners", "starts"))
         names = [np.frombuffer(row["places"], np.int64).reshape(-1, 2) for row in rows]
         base = np.cumsum([0] + [len(name) for name in names])
-        owner = inner + np.repeat(base[:-1], [len(row["owners"]) // 8 for row in rows])
+        owner = inner + np.repeat(base[:-1], [len(row["owners"]) // 4 for row in rows])
         names = np.concatenate(names)
         stop = np.cumsum(lengths)
         first, place = stop - lengths, names[owner, 0]
@@ -322,21 +334,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.coalesce(F.col(text_col), F.lit("")).alias("body"), F.col(id_col).alias("id"),
     )
     size = texts.agg(F.sum(F.octet_length("body").cast("long"))).first()[0] or 0
-    groups = max(8, size // GROUP_BYTES)
+    anchor_groups, stretch_groups = max(8, size // ANCHOR_GROUP_BYTES), max(8, size // STRETCH_GROUP_BYTES)
 
     def grouped(frame: DataFrame) -> DataFrame:
-        return frame.where("part >= 0").repartition("part").sortWithinPartitions("part")
+        return frame.repartition("part").sortWithinPartitions("part")
 
-    sent_anchors = save_table(texts.select(*_KEYS, "body").mapInArrow(
-        _anchors_of_texts(groups), "part long, place long, mark long, anchors binary, owners binary, places binary"), "anchors")
-    shared = grouped(sent_anchors).mapInArrow(_shared_anchors, "place long, mark long, anchors binary")
-    shared = shared.unionByName(sent_anchors.where("part < 0").select(*_KEYS, "anchors"))
-    shared = save_table(shared.groupBy(*_KEYS).agg(F.collect_list("anchors").alias("shared")), "shared-anchors")
+    anchors = texts.select(*_KEYS, "body").mapInArrow(
+        _anchors_of_texts(anchor_groups), "part long, place long, mark long, anchors binary, owners binary, places binary"
+    )
+    shared = grouped(anchors).mapInArrow(_shared_anchors, "place long, mark long, anchors binary")
+    shared = shared.groupBy(*_KEYS).agg(F.collect_list("anchors").alias("shared"))
 
-    stretches = save_table(texts.join(shared, _KEYS).select(*_KEYS, "body", "shared").mapInArrow(
-        _stretches(groups), "part long, place long, mark long, covered binary, text binary, lengths binary, owners binary, starts binary, places binary"), "stretches")
+    stretches = texts.join(shared, _KEYS).select(*_KEYS, "body", "shared").mapInArrow(
+        _stretches(anchor_groups, stretch_groups),
+        "part long, place long, mark long, covered binary, text binary, lengths binary, owners binary, starts binary, places binary",
+    )
     covered = grouped(stretches).mapInArrow(_covered_spans, "place long, mark long, covered binary")
-    covered = covered.unionByName(stretches.where("part < 0").select(*_KEYS, "covered"))
     covered = save_table(covered.groupBy(*_KEYS).agg(F.collect_list("covered").alias("covered")), "covered")
 
     schema = StructType([
