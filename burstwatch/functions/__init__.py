@@ -6,6 +6,7 @@ from burstwatch.functions.wire import (
     json_field_kind,
     json_object_keys_of,
     parse_json_text,
+    single_value,
     payload_text,
     time_from_array,
     time_from_iso,
@@ -18,6 +19,7 @@ __all__ = [
     "json_field_kind",
     "json_object_keys_of",
     "parse_json_text",
+    "single_value",
     "payload_text",
     "time_from_array",
     "time_from_iso",

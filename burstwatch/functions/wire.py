@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # minutes, optional seconds, optional fraction of up to nine digits.
 ISO_LOCAL_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
 
+END_MARK = "end of payload"
+
 
 def payload_text(payload: Column) -> Column:
     """The payload bytes as a string; invalid UTF-8 is kept and flagged elsewhere."""
@@ -23,12 +25,20 @@ def payload_text(payload: Column) -> Column:
 
 
 def parse_json_text(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON.
+    """Parse text into a VARIANT array whose first element is its JSON value; NULL when it isn't JSON.
 
-    Trailing text after the first value is ignored, as a streaming JSON
-    reader does; single quotes, truncation and empty text are invalid.
+    The parser stops after the first value of a text.  So the text is put into
+    an array before an end mark: the mark is the second and last element only
+    if the text holds exactly one value (see `single_value`).  Single quotes,
+    truncation, empty text and repeated keys are invalid.
     """
-    return F.try_parse_json(text)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+
+def single_value(parsed: Column) -> Column:
+    """The one value of a text parsed by `parse_json_text`; NULL when it holds none or several."""
+    whole = (F.try_variant_get(parsed, "$[1]", "string") == END_MARK) & F.try_variant_get(parsed, "$[2]", "string").isNull()
+    return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def json_field(v: Column, name: str, type_name: str = "variant") -> Column:

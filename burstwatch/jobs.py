@@ -4,9 +4,10 @@ Each function takes a SparkSession and the folder holding the tables
 (`app_logs`, `raw_log_records`, `error_log_records`, `alert_records`,
 `log_requests`, one `<name>.parquet` each) and returns a DataFrame.  Batch
 jobs return a lazy plan.  Streaming jobs run once over what is available
-(`availableNow`), writing their checkpoints and outputs in a fresh folder
-under the session's `spark.checkpoint.dir`, and return what they wrote;
-run again from the same checkpoint, they continue where they stopped.
+(`availableNow`), writing their checkpoints and outputs in a folder under the
+session's `spark.checkpoint.dir`, and return what they wrote.  A job called
+with the same `run` name again continues where it stopped; without a name it
+starts afresh.
 """
 
 from __future__ import annotations
@@ -26,16 +27,16 @@ from burstwatch.plans.routing import destination, routed_logs, routed_records
 from burstwatch.sources.tables import read_table, read_topic_stream
 from burstwatch.streaming import jobs as streams
 from burstwatch.streaming import sinks
-from burstwatch.workspace import shared_folder
+from burstwatch.workspace import new_folder, read_output, save_table, shared_folder
 
 THRESHOLD = settings.DEFAULT_THRESHOLD
 WINDOW = settings.DEFAULT_WINDOW_SECONDS
 LOG_COLUMNS = list(settings.ENVELOPE_FIELDS) + ["id", "level", "service", "message", "event_time"]
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of `job` under the work root."""
-    return f"{shared_folder(spark)}/burstwatch/{job}-{uuid.uuid4().hex}"
+def run_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """The folder of a named run of `job`, or a new one, under the shared folder."""
+    return f"{shared_folder(spark)}/burstwatch/{job}-{run or uuid.uuid4().hex}"
 
 
 def _await(query) -> None:
@@ -155,9 +156,15 @@ def alert_windows_strict_per_service(spark: SparkSession, folder: str) -> DataFr
 # --- wire codecs -------------------------------------------------------------------------------
 
 
+def _rows_and_quarantine(spark: SparkSession, job: str, found: codec.Decoded) -> DataFrame:
+    """The good rows; the others are written to the job's quarantine table."""
+    found.quarantine.write.parquet(f"{new_folder(spark, job)}/quarantine")
+    return found.rows
+
+
 def decode_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Raw log wire records decoded into typed logs; bad records set aside."""
-    return codec.decode_logs(read_table(spark, folder, "raw_log_records")).rows
+    return _rows_and_quarantine(spark, "decode_logs", codec.decode_logs(read_table(spark, folder, "raw_log_records")))
 
 
 def log_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,12 +176,12 @@ def log_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Typed logs as wire JSON."""
-    return codec.encode_logs(app_logs(spark, folder)).rows.select("seq", "payload")
+    return _rows_and_quarantine(spark, "encode_logs", codec.encode_logs(app_logs(spark, folder))).select("seq", "payload")
 
 
 def decode_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert wire records decoded leniently."""
-    rows = codec.decode_alerts(read_table(spark, folder, "alert_records")).rows
+    rows = _rows_and_quarantine(spark, "decode_alerts", codec.decode_alerts(read_table(spark, folder, "alert_records")))
     return rows.select("seq", "record_key", *codec.ALERT_COLUMNS)
 
 
@@ -238,8 +245,9 @@ def severity_sinks(spark: SparkSession, folder: str) -> DataFrame:
     """Valid logs written to three destinations by level in one pass."""
     out = run_folder(spark, "severity_sinks")
     routed = routing.route_by_level(app_logs(spark, folder)).withColumn("payload", codec.log_payload("event_time"))
-    routed.select("seq", "record_key", "record_ts", "payload", "topic").write.partitionBy("topic").parquet(out)
-    return spark.read.parquet(out).select("seq", "topic", "record_key", "record_ts", "payload")
+    routed = routed.select("seq", "record_key", "record_ts", "payload", "topic")
+    routed.write.partitionBy("topic").parquet(out)
+    return read_output(spark, out, routed.schema).select("seq", "topic", "record_key", "record_ts", "payload")
 
 
 def alert_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,43 +261,43 @@ def alert_sink(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming jobs ----------------------------------------------------------------------------
 
 
-def log_source(spark: SparkSession, folder: str) -> DataFrame:
+def log_source(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The raw log topic landed record by record from its earliest record."""
-    out = run_folder(spark, "log_source")
+    out = run_folder(spark, "log_source", run)
     _await(streams.land_records(spark, folder, "raw_log_records", f"{out}/landed", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/landed")
+    return read_output(spark, f"{out}/landed", settings.WIRE_RECORD)
 
 
-def alert_source(spark: SparkSession, folder: str) -> DataFrame:
+def alert_source(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The alert topic read under one subscriber name from its earliest record."""
-    out = run_folder(spark, "alert_source")
+    out = run_folder(spark, "alert_source", run)
     checkpoint = streams.subscriber_checkpoint(f"{out}/checkpoints", "alert-group")
     _await(streams.land_records(spark, folder, "alert_records", f"{out}/landed", checkpoint))
-    return spark.read.parquet(f"{out}/landed")
+    return read_output(spark, f"{out}/landed", settings.WIRE_RECORD)
 
 
-def error_source(spark: SparkSession, folder: str) -> DataFrame:
+def error_source(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The error topic decoded for the alert stage, with its own checkpoint."""
-    out = run_folder(spark, "error_source")
+    out = run_folder(spark, "error_source", run)
     _await(streams.start_error_decode(spark, folder, "error_log_records", f"{out}/decoded", f"{out}/checkpoint"))
-    decoded = spark.read.parquet(f"{out}/decoded").where(F.col("outcome") == "decoded")
+    decoded = read_output(spark, f"{out}/decoded", streams.DECODED).where(F.col("outcome") == "decoded")
     return decoded.select(*settings.ENVELOPE_FIELDS, "id", "level", "service", "message", "timestamp")
 
 
-def log_routing_job(spark: SparkSession, folder: str) -> DataFrame:
+def log_routing_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Raw log records decoded and routed to the three destinations."""
-    out = run_folder(spark, "log_routing_job")
+    out = run_folder(spark, "log_routing_job", run)
     _await(streams.start_routing(spark, folder, "raw_log_records", f"{out}/routed", f"{out}/checkpoint"))
-    routed = routed_logs(spark.read.parquet(f"{out}/routed"))
+    routed = routed_logs(read_output(spark, f"{out}/routed", streams.ROUTED))
     return routed.select("seq", "topic", "record_key", "record_ts", "id", "level", "service", "message", "timestamp", "payload")
 
 
 ALERT_OUTPUT = ["service", "window_start", "window_end", "errorCount", "threshold", "windowSizeSeconds", "triggeredAt"]
 
 
-def error_alerting_job(spark: SparkSession, folder: str) -> DataFrame:
+def error_alerting_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Exact alerts over the error topic, resumable from checkpoints."""
-    out = run_folder(spark, "error_alerting_job")
+    out = run_folder(spark, "error_alerting_job", run)
     _await(streams.start_error_decode(spark, folder, "error_log_records", f"{out}/decoded", f"{out}/checkpoints/decode"))
     decoded = spark.readStream.schema(streams.DECODED).parquet(f"{out}/decoded").where(F.col("outcome") == "decoded")
     _await(streams.start_alerting(decoded, f"{out}/alerts", f"{out}/state", f"{out}/checkpoints/alerts", THRESHOLD, WINDOW))
@@ -314,36 +322,36 @@ def alert_pipeline(spark: SparkSession, folder: str) -> DataFrame:
     """
     routed = routed_records(read_table(spark, folder, "raw_log_records"))
     errors = destination(routed, settings.ERROR_LOGS_TOPIC).select("seq", "topic_partition", "service", "record_ts")
-    # The replay reads its input in several branches; a reliable checkpoint of
-    # the four counted columns decodes the records once and cuts the lineage.
-    errors = errors.checkpoint()
+    # The replay reads its input in several branches; a written table of the
+    # four counted columns decodes the records once and cuts the lineage.
+    errors = save_table(errors, "routed-errors")
     return alerting.replay_alerts(errors, THRESHOLD, WINDOW, PARTITION_CLOCK, "each").select(*ALERT_OUTPUT)
 
 
-def log_alert_topology(spark: SparkSession, folder: str) -> DataFrame:
+def log_alert_topology(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Routing chained to exact alerting through the error destination."""
-    out = run_folder(spark, "log_alert_topology")
+    out = run_folder(spark, "log_alert_topology", run)
     return streams.read_alerts(spark, _topology(spark, folder, out)).select(*ALERT_OUTPUT)
 
 
-def alert_listener_job(spark: SparkSession, folder: str) -> DataFrame:
+def alert_listener_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Notification lines of the alert topic under one subscriber name."""
-    out = run_folder(spark, "alert_listener_job")
+    out = run_folder(spark, "alert_listener_job", run)
     _await(streams.start_listener(spark, folder, "alert_records", f"{out}/notifications", f"{out}/checkpoints", "alert-group"))
-    lines = spark.read.parquet(f"{out}/notifications").where(F.col("outcome") == "notified")
+    lines = read_output(spark, f"{out}/notifications", streams.NOTIFIED).where(F.col("outcome") == "notified")
     return lines.select("seq", "line")
 
 
-def log_alert_service(spark: SparkSession, folder: str) -> DataFrame:
+def log_alert_service(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The whole application: route, alert, deliver to a subscriber and notify."""
-    out = run_folder(spark, "log_alert_service")
+    out = run_folder(spark, "log_alert_service", run)
     alerts_root = _topology(spark, folder, out)
     _await(
         streams.start_listener(
             spark, alerts_root, None, f"{out}/notifications", f"{out}/checkpoints", "alert-group", schema=streams.ALERT_WIRE
         )
     )
-    lines = spark.read.parquet(f"{out}/notifications").where(F.col("outcome") == "notified")
+    lines = read_output(spark, f"{out}/notifications", streams.NOTIFIED).where(F.col("outcome") == "notified")
     return lines.select("service", "errorCount", "threshold", "windowSizeSeconds", "line")
 
 
@@ -421,11 +429,11 @@ def redelivery_summary(spark: SparkSession, folder: str) -> DataFrame:
     copies costs one row per task.
     """
     tables = [
-        read_table(spark, folder, name).select(F.lit(topic).alias("topic"), "topic_partition", "record_key", "record_ts", "payload")
+        read_table(spark, folder, name).select(F.lit(topic).alias("topic"), "topic_partition", "record_key", "record_ts", F.sha2("payload", 256).alias("digest"))
         for topic, name in WIRE_TOPICS
     ]
     records = tables[0].unionByName(tables[1]).unionByName(tables[2])
-    copies = records.groupBy("topic", "topic_partition", "record_key", "record_ts", "payload").agg(F.count(F.lit(1)).alias("n"))
+    copies = records.groupBy("topic", "topic_partition", "record_key", "record_ts", "digest").agg(F.count(F.lit(1)).alias("n"))
     return copies.groupBy("topic").agg(
         F.sum("n").cast("bigint").alias("records"),
         F.count(F.lit(1)).alias("distinct_records"),

@@ -20,6 +20,7 @@ from burstwatch.functions.wire import (
     json_field_kind,
     json_object_keys_of,
     parse_json_text,
+    single_value,
     payload_text,
     time_from_array,
     time_from_iso,
@@ -55,7 +56,8 @@ def _parsed(records: DataFrame) -> DataFrame:
     """Records with the payload text, its UTF-8 check and its parse, each computed once."""
     text = payload_text(F.col("payload"))
     d = _with(records, _t=text)
-    return _with(d, _utf8=F.is_valid_utf8(F.col("_t")), _v=parse_json_text(F.col("_t")))
+    d = _with(d, _utf8=F.is_valid_utf8(F.col("_t")), _array=parse_json_text(F.col("_t")))
+    return _with(d, _v=single_value(F.col("_array")))
 
 
 def _time_parts(d: DataFrame, name: str, prefix: str) -> DataFrame:

@@ -29,8 +29,13 @@ def running_count(
     order: str = "seq",
     name: str = "running_count",
     slice_rows: int = settings.DEFAULT_SLICE_ROWS,
+    start: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `name`: rows of the same `keys` at or before this one in `order` (unique)."""
+    """Add `name`: rows of the same `keys` at or before this one in `order` (unique).
+
+    `start` holds `keys` and `start`, counts to go on from; it only meets the
+    per-slice table, so no row is shuffled for it.
+    """
     keys = list(keys)
     d = _sliced(df, order, slice_rows)
     local = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(order))
@@ -38,6 +43,9 @@ def running_count(
     per_slice = d.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     per_slice = per_slice.select(*keys, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    if start is not None:
+        total = F.col("_before") + F.coalesce(F.col("start"), F.lit(0))
+        per_slice = per_slice.join(start, keys, "left").select(*keys, "_slice", total.alias("_before"))
     return (
         d.join(per_slice, keys + ["_slice"], "left")
         .withColumn(name, (F.col("_local") + F.col("_before")).cast("bigint"))
@@ -52,8 +60,12 @@ def prior_max(
     order: str = "seq",
     name: str = "prior_max",
     slice_rows: int = settings.DEFAULT_SLICE_ROWS,
+    start: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `name`: the largest `value` among rows of the same `keys` strictly before this one."""
+    """Add `name`: the largest `value` among rows of the same `keys` strictly before this one.
+
+    `start` holds `keys` and `start`, the largest values of an earlier run.
+    """
     keys = list(keys)
     d = _sliced(df, order, slice_rows)
     inside = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -61,6 +73,9 @@ def prior_max(
     per_slice = d.groupBy(*keys, "_slice").agg(F.max(value).alias("_m"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     per_slice = per_slice.select(*keys, "_slice", F.max("_m").over(before).alias("_before"))
+    if start is not None:
+        largest = F.greatest("_before", "start")
+        per_slice = per_slice.join(start, keys, "left").select(*keys, "_slice", largest.alias("_before"))
     return (
         d.join(per_slice, keys + ["_slice"], "left")
         .withColumn(name, F.greatest(F.col("_local"), F.col("_before")))

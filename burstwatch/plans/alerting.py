@@ -9,8 +9,8 @@ alert, with `emit="final"` each breached window gives its last count.
 
 The saved state of a resumable run is small: one clock per domain and one
 count per open window.  A micro-batch starts from the state its
-predecessor saved, so the alerts of any cut of the input into batches are
-those of one run over all of it.
+predecessor saved.  If every domain's rows arrive in `seq` order over the
+batches, their alerts are those of one run over all of the input.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ WINDOW_KEY = ["service", "window_start"]
 
 
 class AlertState(NamedTuple):
-    """Saved clocks (domain columns, `clock`) and open counts (service, window_start, window_end, errorCount)."""
+    """Saved clocks (domain columns, `clock`, `last_seq`) and open counts (service, window_start, window_end, errorCount)."""
 
     clock: DataFrame
     counts: DataFrame
@@ -80,7 +80,8 @@ def alerts_of_clocked(
     """Alerts of rows that already carry their window and clock (see `clocked_rows`)."""
     kept = drop_late(rows)
     if emit == "each":
-        counts = running_count(kept, WINDOW_KEY, "seq", "errorCount", slice_rows)
+        start = saved.counts.select(*WINDOW_KEY, F.col("errorCount").alias("start")) if saved is not None else None
+        counts, saved = running_count(kept, WINDOW_KEY, "seq", "errorCount", slice_rows, start), None
     elif emit == "final":
         counts = kept.groupBy("service", "window_start", "window_end").agg(F.count(F.lit(1)).alias("errorCount"))
     else:
@@ -113,30 +114,35 @@ def state_of_clocked(
     rows: DataFrame,
     saved: AlertState | None,
     clock_by: Sequence[str] = PARTITION_CLOCK,
-    prune_closed: bool = True,
+    n_domains: int | None = None,
 ) -> AlertState:
     """State after rows that carry their window and clock: clocks advanced, kept counts added.
 
-    With `prune_closed`, windows that every known domain has closed are left
-    out, so the state holds only open windows.  That is exact when all
-    domains (topic partitions) are seen from the start; when a new domain
-    may appear later with rows for old windows, pass False and keep every
-    window's count.
+    Every window's count is kept, since a domain that is seen for the first
+    time may still bring rows for old windows.  With `n_domains`, the number of
+    all domains there are, windows that each of them has closed are left out.
     """
     kept = drop_late(rows)
-    clock = rows.groupBy(*clock_by).agg(F.max("record_ts").alias("clock"))
+    clock = rows.groupBy(*clock_by).agg(F.max("record_ts").alias("clock"), F.max("seq").alias("last_seq"))
     counts = kept.groupBy("service", "window_start", "window_end").agg(F.count(F.lit(1)).alias("errorCount"))
     if saved is not None:
-        clock = clock.unionByName(saved.clock).groupBy(*clock_by).agg(F.max("clock").alias("clock"))
+        clock = clock.unionByName(saved.clock).groupBy(*clock_by).agg(F.max("clock").alias("clock"), F.max("last_seq").alias("last_seq"))
         counts = counts.unionByName(saved.counts).groupBy("service", "window_start", "window_end").agg(
             F.sum("errorCount").cast("bigint").alias("errorCount")
         )
-    if prune_closed:
-        low = clock.agg(F.min("clock").alias("_low"))
+    if n_domains is not None:
+        low = clock.agg(F.min("clock").alias("_low"), F.count(F.lit(1)).alias("_seen"))
+        low = low.select(F.when(F.col("_seen") >= n_domains, F.col("_low")).otherwise(F.lit("0001-01-01").cast("timestamp")).alias("_low"))
         counts = counts.join(F.broadcast(low), F.col("window_end") > F.col("_low"), "left_semi")
     return AlertState(clock, counts)
 
 
+def out_of_order(rows: DataFrame, saved: AlertState, clock_by: Sequence[str] = PARTITION_CLOCK) -> DataFrame:
+    """Domains whose rows start at or before the last `seq` of an earlier batch."""
+    first = rows.groupBy(*clock_by).agg(F.min("seq").alias("first_seq"))
+    return first.join(saved.clock.select(*clock_by, "last_seq"), list(clock_by)).where("first_seq <= last_seq")
+
+
 def next_state(
     logs: DataFrame,
     saved: AlertState | None,

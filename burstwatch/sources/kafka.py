@@ -72,15 +72,20 @@ def kafka_sink_columns(records: DataFrame, topic: str | None = None, payload: st
 
     Without `topic`, the records' own `topic` column routes each row, so one
     query writes several destinations.  `payload` may be text or bytes.
+    Records without a `record_ts`, such as alerts, get no header.
     """
+    body = F.col(payload).cast("binary")
+    if "raw_payload" in records.columns:  # a quarantined record keeps its own bytes
+        body = F.coalesce(body, F.col("raw_payload"))
+    sent_at = F.col("record_ts") if "record_ts" in records.columns else F.lit(None).cast("timestamp")
     header = F.struct(
         F.lit(RECORD_TS_HEADER).alias("key"),
-        F.unix_millis(F.col("record_ts")).cast("string").cast("binary").alias("value"),
+        F.unix_millis(sent_at).cast("string").cast("binary").alias("value"),
     )
     cols = [
         F.col("record_key").alias("key"),
-        F.col(payload).cast("binary").alias("value"),
-        F.when(F.col("record_ts").isNotNull(), F.array(header)).otherwise(F.array().cast("array<struct<key:string,value:binary>>")).alias("headers"),
+        body.alias("value"),
+        F.when(sent_at.isNotNull(), F.array(header)).otherwise(F.array().cast("array<struct<key:string,value:binary>>")).alias("headers"),
     ]
     if topic is not None:
         cols.append(F.lit(topic).alias("topic"))

@@ -34,8 +34,8 @@ def read_topic_stream(
 ) -> DataFrame:
     """Read a topic folder as a stream, from its earliest file.
 
-    With `name`, only files named `<name>.parquet`, anywhere below the
-    folder, are read, so one folder may hold several tables.  The file
+    With `name`, the table `<name>.parquet` in the folder is read, a single
+    file or a folder of part files.  The file
     source remembers in the query's checkpoint which files it has read: a
     restart continues with the files that arrived since, and the first run
     starts at the earliest file.  A per-trigger limit, in files or in bytes
@@ -46,7 +46,11 @@ def read_topic_stream(
         raise ValueError("set max_files_per_trigger or max_bytes_per_trigger, not both")
     reader = spark.readStream.schema(schema).format("parquet")
     if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet").option("recursiveFileLookup", "true")
+        path = table_path(folder, name)
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+        # A stream takes a single file only as a pattern.
+        folder = path if store.exists(place) and store.getFileStatus(place).isDirectory() else f"{path[:-1]}[t]"
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     if max_bytes_per_trigger is not None:

@@ -18,14 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from burstwatch import settings
 from burstwatch.operators.alerts import alert_notify, alert_project
-from burstwatch.operators.codec import classify_alert_records, classify_log_records, encode_alerts, has_wire_level, log_payload
+from burstwatch.operators.codec import classify_alert_records, classify_log_records, encode_alerts, has_wire_level, log_payload, stop_on_bad
 from burstwatch.operators.lateness import PARTITION_CLOCK
 from burstwatch.operators.stamp import log_stamp
 from burstwatch.operators.windows import counted_errors, window_counts
-from burstwatch.plans.alerting import AlertState, alerts_of_clocked, clocked_rows, state_of_clocked
+from burstwatch.plans.alerting import AlertState, alerts_of_clocked, clocked_rows, out_of_order, state_of_clocked
 from burstwatch.plans.routing import routed_records
 from burstwatch.sources.tables import read_topic_stream
 from burstwatch.streaming import sinks
+from burstwatch.workspace import read_output
 
 ROUTED = T.StructType(
     list(settings.ENVELOPE.fields)
@@ -62,7 +63,7 @@ CLOCK_DOMAIN_TYPES = {"topic_partition": T.IntegerType(), "service": T.StringTyp
 def clock_state_schema(clock_by: Sequence[str]) -> T.StructType:
     """Schema of saved clocks: the domain columns, then `clock`."""
     fields = [T.StructField(c, CLOCK_DOMAIN_TYPES.get(c, T.StringType())) for c in clock_by]
-    return T.StructType(fields + [T.StructField("clock", T.TimestampType())])
+    return T.StructType(fields + [T.StructField("clock", T.TimestampType()), T.StructField("last_seq", T.LongType())])
 COUNT_STATE = T.StructType(
     [
         T.StructField("service", T.StringType()),
@@ -82,6 +83,13 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer.start()
 
 
+def _records(
+    spark: SparkSession, source: str | DataFrame, name: str | None, schema: T.StructType, max_files_per_trigger: int | None
+) -> DataFrame:
+    """The stream itself, or the table of a folder read as one."""
+    return source if isinstance(source, DataFrame) else read_topic_stream(spark, source, schema, name, max_files_per_trigger)
+
+
 def subscriber_checkpoint(root: str, subscriber: str) -> str:
     """Checkpoint folder of one subscriber name: its own resume position."""
     return f"{root.rstrip('/')}/subscribers/{subscriber}"
@@ -89,7 +97,7 @@ def subscriber_checkpoint(root: str, subscriber: str) -> str:
 
 def land_records(
     spark: SparkSession,
-    folder: str,
+    source: str | DataFrame,
     name: str | None,
     sink: str,
     checkpoint: str,
@@ -98,14 +106,14 @@ def land_records(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Land every wire record of a topic, untouched, in a parquet table."""
-    stream = read_topic_stream(spark, folder, settings.WIRE_RECORD, name, max_files_per_trigger)
+    stream = _records(spark, source, name, settings.WIRE_RECORD, max_files_per_trigger)
     writer = stream.writeStream.format("parquet").option("path", sink).outputMode("append")
     return _start(writer, checkpoint, available_now, processing_time)
 
 
 def start_routing(
     spark: SparkSession,
-    folder: str,
+    source: str | DataFrame,
     name: str | None,
     routed_out: str,
     checkpoint: str,
@@ -115,7 +123,7 @@ def start_routing(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Route the raw log topic into `routed_out`, one folder per destination."""
-    stream = read_topic_stream(spark, folder, settings.WIRE_RECORD, name, max_files_per_trigger)
+    stream = _records(spark, source, name, settings.WIRE_RECORD, max_files_per_trigger)
     writer = (
         routed_records(stream, on_error)
         .writeStream.format("parquet")
@@ -132,30 +140,43 @@ def read_routed_stream(spark: SparkSession, routed_out: str, topic: str = settin
     return stream.where(F.col("topic") == F.lit(topic))
 
 
+def decoded_errors(records: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Error records with their typed log, or with the raw payload and the reason.
+
+    `outcome` is `decoded` or `quarantine`; null events give no row.  With
+    `on_error="fail"` the first bad record stops the job.
+    """
+    c = _checked(classify_log_records(records), on_error, "log").where(F.col("reason").isNotNull() | ~F.col("null_event"))
+    return c.select(
+        *settings.ENVELOPE_FIELDS, "id", "level", "service", "message", "timestamp",
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("raw_payload"),
+        "reason",
+        F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+
+
+def _checked(classified: DataFrame, on_error: str, what: str) -> DataFrame:
+    if on_error == "fail":
+        return classified.where(stop_on_bad(F.col("reason"), what))
+    if on_error != "quarantine":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    return classified
+
+
 def start_error_decode(
     spark: SparkSession,
-    folder: str,
+    source: str | DataFrame,
     name: str | None,
     out: str,
     checkpoint: str,
+    on_error: str = "quarantine",
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Decode the error topic for the alert stage, quarantining bad records.
-
-    Output is partitioned by `outcome`: `decoded` rows hold the typed log,
-    `quarantine` rows the raw payload and reason.
-    """
-    stream = read_topic_stream(spark, folder, settings.WIRE_RECORD, name, max_files_per_trigger)
-    c = classify_log_records(stream).where(F.col("reason").isNotNull() | ~F.col("null_event"))
-    out_df = c.select(
-        *settings.ENVELOPE_FIELDS, "id", "level", "service", "message", "timestamp",
-        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("raw_payload"),
-        "reason",
-        F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantine")).alias("outcome"),
-    )
-    writer = out_df.writeStream.format("parquet").option("path", out).partitionBy("outcome").outputMode("append")
+    """Write the error topic, decoded for the alert stage, partitioned by `outcome`."""
+    stream = _records(spark, source, name, settings.WIRE_RECORD, max_files_per_trigger)
+    writer = decoded_errors(stream, on_error).writeStream.format("parquet").option("path", out).partitionBy("outcome").outputMode("append")
     return _start(writer, checkpoint, available_now, processing_time)
 
 
@@ -171,14 +192,15 @@ def alert_batch_writer(
     threshold: int = settings.DEFAULT_THRESHOLD,
     window_seconds: int = settings.DEFAULT_WINDOW_SECONDS,
     clock_by: Sequence[str] = PARTITION_CLOCK,
-    prune_closed: bool = True,
+    n_domains: int | None = None,
 ):
     """The `foreachBatch` function of the exact alert stage.
 
     It resumes from the state of the newest earlier batch, appends one
     alert per count at or over the threshold as wire JSON keyed by service,
     then saves the new state.  A replayed batch finds its alerts published
-    and only completes the state.
+    and only completes the state.  Lateness follows `seq` order, so a batch
+    with rows from before an earlier batch of their domain is an error.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -189,11 +211,14 @@ def alert_batch_writer(
         saved = _load_state(spark, state_root, prev, clock_by) if prev is not None else None
         rows = clocked_rows(batch, window_seconds, clock_by, saved).persist()
         try:
+            if saved is not None and (wrong := out_of_order(rows, saved, clock_by).first()) is not None:
+                domain = ", ".join(f"{name} {wrong[name]}" for name in clock_by)
+                raise ValueError(f"{domain}: record with seq {wrong.first_seq} arrived after seq {wrong.last_seq} was counted")
             alerts = alerts_of_clocked(rows, threshold, window_seconds, "each", saved)
             wire = encode_alerts(alerts).withColumn("payload", F.encode(F.col("payload"), "UTF-8"))
             sinks.publish_batch(wire, alerts_root, batch_id)
-            state = state_of_clocked(rows, saved, clock_by, prune_closed)
-            sinks.publish_batch(state.clock.select(*clock_by, "clock"), f"{state_root}/clock", batch_id)
+            state = state_of_clocked(rows, saved, clock_by, n_domains)
+            sinks.publish_batch(state.clock.select(*clock_by, "clock", "last_seq"), f"{state_root}/clock", batch_id)
             sinks.publish_batch(state.counts, f"{state_root}/counts", batch_id)
         finally:
             rows.unpersist()
@@ -211,25 +236,42 @@ def start_alerting(
     available_now: bool = True,
     processing_time: str | None = None,
     clock_by: Sequence[str] = PARTITION_CLOCK,
-    prune_closed: bool = True,
+    n_domains: int | None = None,
 ) -> StreamingQuery:
     """Count a stream of error logs and append exact alerts (see `plans.alerting`).
 
     `clock_by` names the clock domains: topic partitions by default, or for
-    instance partition and service.  `prune_closed` drops closed windows
-    from the state (see `plans.alerting.state_of_clocked`).
+    instance partition and service.  `n_domains`, if all of them are
+    known, lets closed windows leave the state (see `plans.alerting.state_of_clocked`).
     """
+    sinks.make_folder(errors.sparkSession, alerts_root)  # so that a listener can start before the first alert
     domains = [c for c in clock_by if c != "service"]
     counted = errors.where(F.col("service").isNotNull()).select("seq", *domains, "record_ts", "service")
     writer = counted.writeStream.foreachBatch(
-        alert_batch_writer(alerts_root, state_root, threshold, window_seconds, clock_by, prune_closed)
+        alert_batch_writer(alerts_root, state_root, threshold, window_seconds, clock_by, n_domains)
     )
     return _start(writer, checkpoint, available_now, processing_time)
 
 
 def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
     """Published alerts of an alerting job (typed columns, `record_key`, `payload`)."""
-    return spark.read.parquet(alerts_root)
+    return read_output(spark, alerts_root, ALERTS)
+
+
+ALERTS = T.StructType(
+    [
+        T.StructField("service", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("errorCount", T.LongType()),
+        T.StructField("threshold", T.IntegerType()),
+        T.StructField("windowSizeSeconds", T.StringType()),
+        T.StructField("triggeredAt", T.TimestampNTZType()),
+        T.StructField("record_key", T.StringType()),
+        T.StructField("payload", T.BinaryType()),
+        T.StructField("batch_id", T.IntegerType()),
+    ]
+)
 
 
 ALERT_WIRE = T.StructType(
@@ -237,14 +279,39 @@ ALERT_WIRE = T.StructType(
 )
 
 
+#: Columns of what a listener wrote, as far as its alerts had them.
+NOTIFIED = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("service", T.StringType()),
+        T.StructField("errorCount", T.LongType()),
+        T.StructField("threshold", T.IntegerType()),
+        T.StructField("windowSizeSeconds", T.StringType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
+
+def notified_alerts(records: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Alert records with their decoded fields and notification line, or with the reason they can't be read."""
+    c = _checked(classify_alert_records(records), on_error, "alert").where(~F.col("empty") | F.col("reason").isNotNull())
+    c = alert_notify(c).withColumn("line", F.when(F.col("reason").isNull(), F.col("line")))
+    return c.select(
+        *records.columns, "service", "errorCount", "threshold", "windowSizeSeconds", "triggeredAt", "line", "reason",
+        F.when(F.col("reason").isNull(), F.lit("notified")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+
+
 def start_listener(
     spark: SparkSession,
-    folder: str,
+    source: str | DataFrame,
     name: str | None,
     out: str,
     checkpoint_root: str,
     subscriber: str,
     schema: T.StructType = settings.WIRE_RECORD,
+    on_error: str = "quarantine",
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -256,14 +323,8 @@ def start_listener(
     that name stopped.  Output is partitioned by `outcome`: `notified` rows
     carry the decoded alert and `line`, `quarantine` rows the reason.
     """
-    stream = read_topic_stream(spark, folder, schema, name, max_files_per_trigger)
-    c = classify_alert_records(stream).where(~F.col("empty") | F.col("reason").isNotNull())
-    c = alert_notify(c).withColumn("line", F.when(F.col("reason").isNull(), F.col("line")))
-    keep = [x for x in stream.columns]
-    out_df = c.select(
-        *keep, "service", "errorCount", "threshold", "windowSizeSeconds", "triggeredAt", "line", "reason",
-        F.when(F.col("reason").isNull(), F.lit("notified")).otherwise(F.lit("quarantine")).alias("outcome"),
-    )
+    stream = _records(spark, source, name, schema, max_files_per_trigger)
+    out_df = notified_alerts(stream, on_error)
     writer = out_df.writeStream.format("parquet").option("path", out).partitionBy("outcome").outputMode("append")
     return _start(writer, subscriber_checkpoint(checkpoint_root, subscriber), available_now, processing_time)
 

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +36,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/burstwatch/{label}-{uuid.uuid4().hex}"
 
 
+def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a job wrote to `path`; a job that had nothing to write gives no rows."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def save_table(frame: DataFrame, label: str) -> DataFrame:
     """Write `frame` to the shared folder and return it as a table read from there."""
     path = new_folder(frame.sparkSession, label)
