@@ -31,7 +31,7 @@ SPAN = 50
 #: Bytes of the short strings; SPAN - ANCHOR + 1 of them lie in a span.
 ANCHOR = 16
 #: Bytes of text whose anchors make one group, and whose stretches do.
-ANCHOR_GROUP_BYTES, STRETCH_GROUP_BYTES = 32 << 20, 4 << 20
+ANCHOR_GROUP_BYTES, STRETCH_GROUP_BYTES = 64 << 20, 4 << 20
 _LAST = np.iinfo(np.int64).max
 _KEYS = ["place", "mark"]
 
@@ -356,6 +356,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         docs.schema[id_col], StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
         StructField("n_spans", LongType()), StructField("kept", BinaryType()),
     ])
-    return texts.join(sent(covered), _KEYS, "left").select("id", "body", "covered").mapInArrow(
+    return texts.join(sent(covered, F.sum(F.aggregate("covered", F.lit(0), lambda total, part: total + F.length(part)))), _KEYS, "left").select("id", "body", "covered").mapInArrow(
         _cut, StructType([StructField("id", docs.schema[id_col].dataType), *schema.fields[1:]])
     ).withColumnRenamed("id", id_col)
