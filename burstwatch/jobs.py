@@ -13,13 +13,15 @@ starts afresh.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from burstwatch import settings
 from burstwatch.operators import alerts as alert_ops
-from burstwatch.operators import codec, routing, stamp, windows
+from burstwatch.operators import archive, codec, reports, routing, stamp, windows
 from burstwatch.operators.lateness import PARTITION_CLOCK
 from burstwatch.operators.running import running_count
 from burstwatch.plans import alerting
@@ -144,7 +146,7 @@ def late_drop_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_replay_strict(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per error from the threshold on, with per-partition zero grace."""
-    return alerting.replay_alerts(_counted(spark, folder), THRESHOLD, WINDOW, PARTITION_CLOCK, "each")
+    return alerting.replay_alerts(_counted(spark, folder), THRESHOLD, WINDOW, PARTITION_CLOCK, "each").drop("seq")
 
 
 def alert_windows_strict_per_service(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,8 +306,8 @@ def error_alerting_job(spark: SparkSession, folder: str, run: str | None = None)
     return streams.read_alerts(spark, f"{out}/alerts").select(*ALERT_OUTPUT, "record_key")
 
 
-def _topology(spark: SparkSession, folder: str, out: str) -> str:
-    _await(streams.start_routing(spark, folder, "raw_log_records", f"{out}/routed", f"{out}/checkpoints/routing"))
+def _topology(spark: SparkSession, source: str | DataFrame, out: str, on_error: str = "quarantine") -> str:
+    _await(streams.start_routing(spark, source, "raw_log_records", f"{out}/routed", f"{out}/checkpoints/routing", on_error))
     errors = streams.read_routed_stream(spark, f"{out}/routed", settings.ERROR_LOGS_TOPIC)
     _await(streams.start_alerting(errors, f"{out}/alerts", f"{out}/state", f"{out}/checkpoints/alerts", THRESHOLD, WINDOW))
     return f"{out}/alerts"
@@ -334,6 +336,44 @@ def log_alert_topology(spark: SparkSession, folder: str, run: str | None = None)
     return streams.read_alerts(spark, _topology(spark, folder, out)).select(*ALERT_OUTPUT)
 
 
+def broker_log_alert_job(
+    spark: SparkSession,
+    folder: str,
+    run: str | None = None,
+    records: DataFrame | None = None,
+    sink: Callable[[DataFrame], DataStreamWriter] | None = None,
+    on_error: str = "quarantine",
+) -> DataFrame | None:
+    """The whole application from broker record to broker record: every record it sends to each topic.
+
+    `records` is a stream of wire records, such as `kafka_topic_stream` gives;
+    by default the raw log topic of the folder is read.  `sink` says where the
+    records go (see `streaming.jobs.start_sending`); then nothing is returned.
+    By default they go to a table, which is returned.  With `on_error="fail"`
+    the first undecodable record stops the job.
+    """
+    out = run_folder(spark, "broker_log_alert_job", run)
+    alerts_root = _topology(spark, folder if records is None else records, out, on_error)
+    writer = sink or streams.parquet_sink(f"{out}/sent")
+    _await(streams.start_sending(spark, f"{out}/routed", alerts_root, writer, f"{out}/checkpoints/sending"))
+    if sink is not None:
+        return None
+    return read_output(spark, f"{out}/sent", streams.SENT).select("seq", "topic", "record_key", "value", "record_ts")
+
+
+def log_archive_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The raw log topic as typed logs by date, each delivery once; a named run adds to its archive."""
+    out = run_folder(spark, "log_archive_job", run)
+    archive.load_archive(read_table(spark, folder, "raw_log_records"), f"{out}/archive", f"{out}/quarantine")
+    logs = read_output(spark, f"{out}/archive", archive.ARCHIVED)
+    return logs.select("seq", "record_date", *archive.LOG_FIELDS)
+
+
+def alert_incident_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """One incident per outage of a service, merged from the exact alerts over the error topic."""
+    return reports.incidents(error_alerting_job(spark, folder, run))
+
+
 def alert_listener_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Notification lines of the alert topic under one subscriber name."""
     out = run_folder(spark, "alert_listener_job", run)
@@ -412,6 +452,21 @@ def service_error_rates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def error_pattern_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors per service and message, whatever numbers the message holds."""
+    return reports.error_patterns(_counted(spark, folder))
+
+
+def service_silence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each service has been silent, and its longest silence: a dead service raises no alert."""
+    return reports.silences(app_logs(spark, folder))
+
+
+def threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Breached windows and alerts per service that each threshold would have given."""
+    return reports.threshold_outcomes(alerting.kept_rows(_counted(spark, folder), WINDOW, PARTITION_CLOCK))
+
+
 WIRE_TOPICS = (
     (settings.RAW_LOGS_TOPIC, "raw_log_records"),
     (settings.ERROR_LOGS_TOPIC, "error_log_records"),

@@ -23,7 +23,8 @@ def alert_project(
 ) -> DataFrame:
     """One alert per breached row: settings as literals, `triggeredAt` the local clock.
 
-    `triggered_at` defaults to `localtimestamp()`, one value per query.
+    `triggered_at` defaults to `localtimestamp()`, one value per query.  A `seq`
+    of the record that raised the count is kept.
     """
     clock = triggered_at if triggered_at is not None else F.localtimestamp()
     extra = [c for c in ("window_start", "window_end") if c in breaches.columns]
@@ -34,6 +35,7 @@ def alert_project(
         F.lit(int(threshold)).alias("threshold"),
         F.lit(settings.window_label(window_seconds)).alias("windowSizeSeconds"),
         clock.cast("timestamp_ntz").alias("triggeredAt"),
+        *(c for c in ("seq",) if c in breaches.columns),
     )
 
 

@@ -77,16 +77,20 @@ def alerts_of_clocked(
     triggered_at=None,
     slice_rows: int = settings.DEFAULT_SLICE_ROWS,
 ) -> DataFrame:
-    """Alerts of rows that already carry their window and clock (see `clocked_rows`)."""
+    """Alerts of rows that already carry their window and clock (see `clocked_rows`).
+
+    With `emit="each"` an alert has the `seq` of the row that raised its count.
+    """
     kept = drop_late(rows)
     if emit == "each":
         start = saved.counts.select(*WINDOW_KEY, F.col("errorCount").alias("start")) if saved is not None else None
-        counts, saved = running_count(kept, WINDOW_KEY, "seq", "errorCount", slice_rows, start), None
+        counts = running_count(kept, WINDOW_KEY, "seq", "errorCount", slice_rows, start)
+        counts, saved = counts.select("seq", "service", "window_start", "window_end", "errorCount"), None
     elif emit == "final":
         counts = kept.groupBy("service", "window_start", "window_end").agg(F.count(F.lit(1)).alias("errorCount"))
     else:
         raise ValueError(f"emit must be 'each' or 'final', not {emit!r}")
-    counts = _with_saved_counts(counts.select("service", "window_start", "window_end", "errorCount"), saved)
+    counts = _with_saved_counts(counts, saved)
     breaches = counts.where(F.col("errorCount") >= F.lit(int(threshold)))
     return alert_project(breaches, threshold, window_seconds, triggered_at)
 

@@ -137,3 +137,60 @@ FROM (
 ) c
 GROUP BY topic
 """
+
+ERROR_PATTERNS = """
+SELECT service,
+       regexp_replace(rtrim(regexp_extract(message, '^[^\\r\\n]*'), ' '), '[0-9]+', '#', 'g') AS pattern,
+       count(*) AS errorCount, min(record_ts) AS first_seen, max(record_ts) AS last_seen
+FROM app_logs
+WHERE level = 'ERROR' AND service IS NOT NULL
+GROUP BY ALL
+"""
+
+SILENCES = """
+WITH times AS (SELECT DISTINCT service, record_ts FROM app_logs WHERE service IS NOT NULL),
+gaps AS (
+    SELECT service, record_ts AS gap_end, lag(record_ts) OVER (PARTITION BY service ORDER BY record_ts) AS gap_start
+    FROM times
+),
+longest AS (
+    SELECT * FROM gaps WHERE gap_start IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY service ORDER BY gap_end - gap_start DESC, gap_start) = 1
+)
+SELECT service, last_seen, (epoch_us((SELECT max(record_ts) FROM app_logs)) - epoch_us(last_seen)) / 1e6 AS silentSeconds,
+       gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gapSeconds
+FROM (SELECT service, max(record_ts) AS last_seen FROM times GROUP BY service) s LEFT JOIN longest USING (service)
+"""
+
+THRESHOLD_OUTCOMES = f"""
+WITH counts AS (SELECT service, window_start, count(*) AS n FROM ({KEPT_BY_PARTITION_CLOCK}) k GROUP BY ALL),
+thresholds AS (SELECT service, unnest(range(1, max(n) + 1)) AS threshold FROM counts GROUP BY service)
+SELECT service, threshold, count(*) AS breachedWindows, CAST(sum(n - threshold + 1) AS BIGINT) AS alerts
+FROM thresholds JOIN counts USING (service)
+WHERE n >= threshold
+GROUP BY service, threshold
+"""
+
+INCIDENTS = """
+WITH typed AS (
+    SELECT seq, topic_partition, record_ts, json_extract_string(TRY_CAST(decode(payload) AS JSON), '$.service') AS service,
+           to_timestamp(floor(epoch_ms(record_ts) / 60000) * 60) AS window_start
+    FROM error_log_records
+),
+clocked AS (
+    SELECT *, max(record_ts) OVER (PARTITION BY topic_partition ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+    FROM typed WHERE service IS NOT NULL
+),
+alerted AS (
+    SELECT service, window_start, count(*) AS n
+    FROM clocked WHERE clock IS NULL OR window_start + INTERVAL 60 SECOND > clock
+    GROUP BY ALL HAVING count(*) >= 3
+),
+numbered AS (
+    SELECT *, epoch_ms(window_start) // 60000 - row_number() OVER (PARTITION BY service ORDER BY window_start) AS incident FROM alerted
+)
+SELECT service, min(window_start) AS incident_start, max(window_start) + INTERVAL 60 SECOND AS incident_end,
+       count(*) AS windows, CAST(sum(n) AS BIGINT) AS errorCount, max(n) AS peakCount
+FROM numbered
+GROUP BY service, incident
+"""

@@ -9,12 +9,12 @@ the sink's metadata log; outputs that need update semantics go through
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from burstwatch import settings
 from burstwatch.operators.alerts import alert_notify, alert_project
@@ -267,6 +267,7 @@ ALERTS = T.StructType(
         T.StructField("threshold", T.IntegerType()),
         T.StructField("windowSizeSeconds", T.StringType()),
         T.StructField("triggeredAt", T.TimestampNTZType()),
+        T.StructField("seq", T.LongType()),
         T.StructField("record_key", T.StringType()),
         T.StructField("payload", T.BinaryType()),
         T.StructField("batch_id", T.IntegerType()),
@@ -329,6 +330,50 @@ def start_listener(
     return _start(writer, subscriber_checkpoint(checkpoint_root, subscriber), available_now, processing_time)
 
 
+#: What the application sends: one row per record and topic.
+SENT = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("record_key", T.StringType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("record_ts", T.TimestampType()),
+        T.StructField("topic", T.StringType()),
+    ]
+)
+
+
+def parquet_sink(path: str) -> Callable[[DataFrame], DataStreamWriter]:
+    """A sink for `start_sending`: one table with a folder per topic."""
+    return lambda sent: sent.writeStream.format("parquet").option("path", path).partitionBy("topic").outputMode("append")
+
+
+def start_sending(
+    spark: SparkSession,
+    routed_out: str,
+    alerts_root: str,
+    sink: Callable[[DataFrame], DataStreamWriter],
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Send every routed log, quarantined record and alert to the topic it is for.
+
+    `sink` turns the stream of `SENT` rows into a writer, for instance
+    `lambda sent: kafka_sink_columns(sent, payload="value").writeStream.format("kafka")`
+    with the options of the broker.  Quarantined records keep their own
+    bytes.  An alert has the `seq` of the error that raised its count and no
+    record time, so the broker sets it.
+    """
+    routed = spark.readStream.schema(ROUTED).parquet(routed_out).select(
+        "seq", "record_key", F.coalesce(F.encode("payload", "UTF-8"), "raw_payload").alias("value"), "record_ts", "topic"
+    )
+    alerts = spark.readStream.schema(ALERTS).parquet(alerts_root).select(
+        "seq", "record_key", F.col("payload").alias("value"), F.lit(None).cast("timestamp").alias("record_ts"),
+        F.lit(settings.ALERTS_TOPIC).alias("topic"),
+    )
+    return _start(sink(routed.unionByName(alerts)), checkpoint, available_now, processing_time)
+
+
 def count_batch_writer(counts_root: str):
     """`foreachBatch` function appending each micro-batch's changed counts."""
 

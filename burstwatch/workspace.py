@@ -36,7 +36,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/burstwatch/{label}-{uuid.uuid4().hex}"
 
 
-def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """What a job wrote to `path`; a job that had nothing to write gives no rows."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):

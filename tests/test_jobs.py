@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import re
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from burstwatch import jobs, settings
-from burstwatch.operators import codec, routing
-from burstwatch.sources.tables import read_table
+from burstwatch.operators import archive, codec, routing
+from burstwatch.sources.tables import read_table, read_topic_stream
+from burstwatch.streaming import jobs as streams
 from burstwatch.streaming import sinks
 from tests.helpers import bag
 
@@ -89,3 +92,40 @@ def test_notification_lines_per_decoded_alert(spark, sf001):
     assert lines.where(~F.col("line").startswith("ALERT RECEIVED — service: '")).count() == 0
     listened = jobs.alert_listener_job(spark, sf001)
     assert bag(listened.collect()) == bag(lines.collect())
+
+
+def test_the_archive_holds_each_delivery_once_over_several_loads(spark, sf0001, scratch):
+    records = read_table(spark, sf0001, "raw_log_records")
+    copies = ["topic_partition", "record_key", "record_ts", "payload"]
+    first = codec.classify_log_records(records).where("reason is null and not null_event").groupBy(*copies).agg(F.min("seq").alias("seq"))
+    want = sorted(row.seq for row in first.collect())
+    places = f"{scratch}/archive", f"{scratch}/quarantine"
+    middle = records.agg(F.expr("percentile(seq, 0.5)")).first()[0]
+    for part in (records.where(F.col("seq") <= middle), records, records):
+        archive.load_archive(part, *places)
+    got = spark.read.parquet(places[0])
+    assert sorted(row.seq for row in got.collect()) == want
+    assert spark.read.parquet(places[1]).count() == codec.classify_log_records(records).where("reason is not null").count()
+    assert bag(jobs.log_archive_job(spark, sf0001).select("seq", "message").collect()) == bag(got.select("seq", "message").collect())
+
+
+def test_everything_the_application_sends(spark, sf0001, scratch):
+    name = os.path.basename(scratch)
+    sent = jobs.broker_log_alert_job(spark, sf0001, run=name)
+    logs = jobs.log_routing_job(spark, sf0001).select("seq", "topic", "record_key", F.encode("payload", "UTF-8"), "record_ts")
+    bad = jobs.log_decode_quarantine(spark, sf0001).select("seq", F.lit("quarantine"), "record_key", "payload", "record_ts")
+    rows = sent.where("topic != 'alerts'")
+    assert bag(rows.collect()) == bag(logs.union(bad).collect())
+    alerts = sent.where("topic = 'alerts'").select("seq", "record_key", F.from_json(F.col("value").cast("string"), "errorCount long").errorCount)
+    replayed = jobs.alert_pipeline(spark, sf0001).select("service", "errorCount")
+    assert bag(alerts.drop("seq").collect()) == bag(replayed.collect())
+    assert alerts.select("seq").distinct().count() == alerts.count()
+    assert jobs.broker_log_alert_job(spark, sf0001, run=name).count() == sent.count()
+
+
+def test_strict_mode_stops_and_a_chosen_sink_gets_the_records(spark, sf0001, scratch):
+    with pytest.raises(StreamingQueryException, match="undecodable log record"):
+        jobs.broker_log_alert_job(spark, sf0001, on_error="fail")
+    records = read_topic_stream(spark, sf0001, settings.WIRE_RECORD, "raw_log_records")
+    assert jobs.broker_log_alert_job(spark, "", records=records, sink=streams.parquet_sink(f"{scratch}/sent")) is None
+    assert spark.read.parquet(f"{scratch}/sent").count() == jobs.broker_log_alert_job(spark, sf0001).count()

@@ -30,6 +30,10 @@ CASES = [
     (jobs.late_drop_summary, sql.LATE_DROP_SUMMARY),
     (jobs.service_error_rates, sql.SERVICE_ERROR_RATES),
     (jobs.redelivery_summary, sql.REDELIVERY_SUMMARY),
+    (jobs.error_pattern_report, sql.ERROR_PATTERNS),
+    (jobs.service_silence_report, sql.SILENCES),
+    (jobs.threshold_backtest, sql.THRESHOLD_OUTCOMES),
+    (jobs.alert_incident_job, sql.INCIDENTS),
 ]
 
 
