@@ -87,6 +87,23 @@ def test_near_copies_match_all_pairs(docs, texts):
     assert len({component for _, component in found.values()}) < len(texts)
 
 
+def test_sketches_never_differ_more_than_their_sets(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for size in (1, 60, 64, 65, 130, 1000, 3000):
+        one = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        for changed in (0, 1, size // 9, size // 5, size):
+            other = np.unique(np.concatenate([one[changed:], rng.integers(0, 1 << 63, changed + changed // 4).astype(np.uint64)]))
+            if len(other):
+                shared = len(np.intersect1d(one, other))
+                alike = 100 * shared >= 80 * (len(one) + len(other) - shared)
+                rows.append((jaccard_join.sketch(one).tolist(), jaccard_join.sketch(other).tolist(), len(one), len(other), alike, changed == size > 60))
+    pairs = spark.createDataFrame(rows, "a array<long>, b array<long>, n long, m long, alike boolean, unlike boolean")
+    pairs = pairs.withColumn("near", F.expr(jaccard_join._near("a", "b", "n", "m", 80)))
+    assert pairs.where("alike and not near").count() == 0 < pairs.where("alike").count()
+    assert pairs.where("unlike and near").count() == 0 < pairs.where("unlike").count()
+
+
 def test_repeated_spans_match_a_table_of_all_spans(docs, texts):
     first: dict[bytes, int] = {}
     for key in sorted(texts):
