@@ -27,6 +27,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from burstwatch.llm.bytescan import column_bytes, hash_spans, mix, slices
 
 _SPACE = 0x20
+#: Text filtered at once; its lattice takes over 100 times as much memory.
+_LATTICE_BYTES = 1 << 19
 
 
 class PieceLattice:
@@ -226,7 +228,7 @@ def encode(docs: DataFrame, model_file: str, key_col: str = "doc_id", text_col:
             data, bounds = column_bytes(batch.column(text_col))
             keys = batch.column(len(kept)).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
             pieces, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for first, last in slices(bounds):
+            for first, last in slices(bounds, _LATTICE_BYTES):
                 ids, offsets = lattice.value.encode(data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first], keys[first:last])
                 pieces.append(ids)
                 counts.append(np.diff(offsets))
