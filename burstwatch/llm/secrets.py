@@ -2,15 +2,17 @@
 
 Every text starts a worklist of layers.  A layer is scanned for secrets; then
 its URL escapes, Unicode escapes and base64 runs (compressed or not) are
-unwrapped into new layers, until nothing new appears.  A layer that has been
-seen before isn't opened again, which ends cycles.  Spans found in an inner
-layer are mapped back to the code points of the text that encode them.
+unwrapped into new layers, until nothing new appears.  A layer is opened once
+at every place of the text that encodes it; inside that place it isn't opened
+again, which ends cycles.  Spans found in an inner layer are mapped back to the
+code points of the text that encode them.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import bisect
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -126,15 +128,18 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
     """The secrets that stand openly in a text, and those of all its layers; by start, then kind."""
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
     open_spans = sorted(scan(text), key=order)
-    spans, seen = set(open_spans), {text}
+    spans, opened = set(open_spans), {text: [(0, len(text))]}
     work: list[tuple[str, Place]] = [(text, lambda start, end: (start, end))]
     while work:
         layer, place = work.pop()
         for inner, within in unwrap(layer):
-            if inner in seen:
-                continue
-            seen.add(inner)
             outer = lambda start, end, place=place, within=within: place(*within(start, end))
+            first, last = outer(0, len(inner))
+            places = opened.setdefault(inner, [])  # sorted, and none reaches over another
+            at = bisect.bisect(places, (first, last))
+            if any(first < end and start < last for start, end in places[max(at - 1, 0) : at + 1]):
+                continue
+            places.insert(at, (first, last))
             spans.update((kind, *outer(start, end)) for kind, start, end in scan(inner))
             work.append((inner, outer))
     return open_spans, sorted(spans, key=order)

@@ -205,6 +205,14 @@ def test_secrets_are_found_in_every_layer():
     assert secrets.find_secrets("AKIA" + "B" * 12 + " " + "0a" * 16)[0] == [("access", 0, 16), ("hex", 17, 49)]
 
 
+def test_secrets_are_found_at_every_place_of_an_encoded_part():
+    for data in (SECRET.encode(), gzip.compress(SECRET.encode())):
+        packed = base64.b64encode(data).decode()
+        text = f"one {packed} two {packed} three {quote('é ' + packed)}"
+        starts = [start for _, start, _ in secrets.find_secrets(text)[1]]
+        assert starts == [found.start() for found in re.finditer(re.escape(packed[:20]), text)]
+
+
 def test_lines_of_a_recurring_template_go(spark):
     rows = [(k, f"own line {'abcdefghijklmnop'[k]} of text number\nServed from cache in {k} ms by node alpha\n") for k in range(12)]
     frame = spark.createDataFrame([*rows, (50, None), (51, ""), (52, "Served from somewhere else")], "doc_id long, text string")
