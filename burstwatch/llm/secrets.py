@@ -11,11 +11,12 @@ code points of the text that encode them.
 from __future__ import annotations
 
 import base64
-import binascii
 import bisect
+import hashlib
+import itertools
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,8 +33,16 @@ KINDS = ("assign", "access", "hex")
 ESCAPED_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPED_CHARACTERS = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: A compressed part that opens to more bytes than this is left closed.
-MAX_OPENED_BYTES = 1 << 26
+#: What may follow a line of base64 as its next line.
+NEXT_LINE = re.compile(r"""\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=[\x20\t]*(?:[\r\n"'<]|\Z))""")
+#: Opened bytes that are scanned at once.
+PIECE_BYTES = 1 << 24
+#: A stretch without a place to cut is held up to this size, or four times that of the compressed part if that is more.
+#: Only content that repeats itself gets there; it is then cut into pieces that share SHARED_BYTES.
+HELD_BYTES, SHARED_BYTES = 1 << 26, 1 << 20
+BASE64_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+#: Bytes that secrets and encoded parts consist of, and those that continue a character.
+INSIDE = BASE64_BYTES + b".=%\\\"': \t\r\n" + bytes(range(0x80, 0xC0))
 
 Place = Callable[[int, int], tuple[int, int]]
 
@@ -90,58 +99,157 @@ def _unicode_characters(run: str) -> list[tuple[str, int]]:
     return out
 
 
-def _opened(data: bytes) -> str | None:
-    """The text in decoded bytes, decompressed if need be; None if they hold none."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            opener = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            data = opener.decompress(data, MAX_OPENED_BYTES)
-            if opener.unconsumed_tail:
-                return None
-        except zlib.error:
-            pass
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return base64.b64encode(data).decode() if data[:2] == b"\x1f\x8b" else None
-    return text if all(character.isprintable() or character in "\t\r\n" for character in text) else None
+def _is_word(run: str) -> bool:
+    return run.isalpha() and (run.islower() or run[1:].islower())
+
+
+def _decoded(run: str) -> bytes:
+    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    return base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
+
+
+def _text(data: bytes) -> str:
+    """The text in some bytes; a byte that isn't UTF-8 becomes one character."""
+    return data.decode("utf-8", "surrogateescape")
+
+
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+
+
+def _is_compressed(data: bytes) -> bool:
+    """Whether the bytes start like a gzip or zlib stream."""
+    return data[:3] == b"\x1f\x8b\x08" or (data[:1] == b"\x78" and int.from_bytes(data[:2].ljust(2)) % 31 == 0)
+
+
+def _inflated(data: bytes, ends: Container[int] = ()) -> Iterator[tuple[bytes, int]]:
+    """Blocks of what the compressed streams at the start of `data` hold, and after each stream where it ended.
+
+    A broken stream gives what comes before the break.  Streams that follow one
+    another are read on, except over one of the `ends`.
+    """
+    at = 0
+    while _is_compressed(data[at : at + 3]):
+        opener = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        while not opener.eof and at < len(data):
+            rest = data[at : at + 4096]
+            at += len(rest)
+            while True:
+                try:
+                    block = opener.decompress(rest, PIECE_BYTES)
+                except zlib.error:
+                    return
+                rest = opener.unconsumed_tail
+                if block:
+                    yield block, 0
+                if opener.eof or not (block or rest):
+                    break
+        if not opener.eof:
+            return
+        at -= len(opener.unused_data)
+        yield b"", at
+        if at in ends:
+            return
+
+
+def _pieces(data: bytes) -> Iterator[str]:
+    """The content of compressed streams as texts, cut where no secret or encoded part can reach over."""
+    most, held = max(HELD_BYTES, 4 * len(data)), bytearray()
+    for block, _ in _inflated(data):
+        held += block
+        if len(held) < PIECE_BYTES:
+            continue
+        cut = 0 if _is_compressed(held) else len(held.rstrip(INSIDE)) - 1
+        if cut > 0:
+            yield _text(held[:cut])
+            del held[:cut]
+        elif len(held) > most:
+            yield _text(held)
+            cut = len(held) - SHARED_BYTES
+            del held[: cut - (cut - len(held[:cut].rstrip(BASE64_BYTES))) % 4]
+    # A stream inside a stream is opened as a layer of its own.
+    yield base64.b64encode(held).decode() if _is_compressed(held) else _text(held)
+
+
+def _base64_lines(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Where runs of base64 stand; a run wrapped over several lines has one span for each."""
+    at = 0
+    while found := BASE64.search(text, at):
+        lines, width = [found.span()], len(found[0])
+        while width % 4 == 0 and text[lines[-1][1] - 1] != "=" and (more := NEXT_LINE.match(text, lines[-1][1])):
+            size = len(more[1])
+            if size > width or (len(lines) == 1 and _is_word(more[1])):
+                break
+            lines.append(more.span(1))
+            if size < width:
+                break
+        at = lines[-1][1]
+        yield lines
+
+
+def _base64_layers(text: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, Place]]:
+    """What a run of base64 holds: compressed streams, each over as many lines as it takes, and plain text.
+
+    Lines of plain text are read both by themselves, since they may be a list,
+    and together, since a secret may go on in the next line.
+    """
+    parts = [_decoded(text[start:end]) for start, end in lines]
+    plain, k = [], 0
+    while k < len(parts):
+        if _is_compressed(parts[k]):
+            data, ends = b"".join(parts[k:]), list(itertools.accumulate(map(len, parts[k:])))
+            used = max((end for _, end in _inflated(data, ends)), default=0)
+            last = k + bisect.bisect_left(ends, used) if used else len(parts) - 1
+            for inner in _pieces(data[:used] if used else data):
+                yield inner, lambda start, end, whole=(lines[k][0], lines[last][1]): whole
+            if used:
+                parts[last] = data[used : ends[last - k]]
+                k = last if parts[last] else last + 1
+                continue
+        yield _text(parts[k]), lambda start, end, whole=lines[k]: whole
+        plain.append(k)
+        k += 1
+    if len(plain) > 1:
+        joined, ends = _text(b"".join(parts[k] for k in plain)), list(itertools.accumulate(len(parts[k]) for k in plain))
+
+        def place(start: int, end: int) -> tuple[int, int]:
+            first, last = (len(joined[:at].encode("utf-8", "surrogateescape")) for at in (start, end))
+            return lines[plain[bisect.bisect(ends, first)]][0], lines[plain[bisect.bisect_left(ends, last)]][1]
+
+        yield joined, place
 
 
 def unwrap(text: str) -> Iterator[tuple[str, Place]]:
     """The layers directly inside a text, each with the place that its spans come from."""
+    for lines in _base64_lines(text):
+        if len(lines) > 1 or not _is_word(text[slice(*lines[0])].rstrip("=")):
+            yield from _base64_layers(text, lines)
     for pattern, characters in ((ESCAPED_BYTES, _url_characters), (ESCAPED_CHARACTERS, _unicode_characters)):
         if layer := _unescaped(text, pattern, characters):
             yield layer
-    for found in BASE64.finditer(text):
-        run = found[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if run.isalpha() and (run.islower() or run[1:].islower()):  # a word
-            continue
-        try:
-            data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
-        except binascii.Error:
-            continue
-        if (inner := _opened(data)) is not None:
-            yield inner, lambda start, end, whole=found.span(): whole
 
 
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """The secrets that stand openly in a text, and those of all its layers; by start, then kind."""
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
     open_spans = sorted(scan(text), key=order)
-    spans, opened = set(open_spans), {text: [(0, len(text))]}
-    work: list[tuple[str, Place]] = [(text, lambda start, end: (start, end))]
+    spans, opened = set(open_spans), {_digest(text): [(0, len(text))]}
+    work: list[tuple[Iterator[tuple[str, Place]], Place]] = [(unwrap(text), lambda start, end: (start, end))]
     while work:
-        layer, place = work.pop()
-        for inner, within in unwrap(layer):
-            outer = lambda start, end, place=place, within=within: place(*within(start, end))
-            first, last = outer(0, len(inner))
-            places = opened.setdefault(inner, [])  # sorted, and none reaches over another
-            at = bisect.bisect(places, (first, last))
-            if any(first < end and start < last for start, end in places[max(at - 1, 0) : at + 1]):
-                continue
-            places.insert(at, (first, last))
-            spans.update((kind, *outer(start, end)) for kind, start, end in scan(inner))
-            work.append((inner, outer))
+        layers, place = work[-1]
+        if (layer := next(layers, None)) is None:
+            work.pop()
+            continue
+        inner, within = layer
+        outer = lambda start, end, place=place, within=within: place(*within(start, end))
+        first, last = outer(0, len(inner))
+        places = opened.setdefault(_digest(inner), [])  # sorted, and none reaches over another
+        at = bisect.bisect(places, (first, last))
+        if any(first < end and start < last for start, end in places[max(at - 1, 0) : at + 1]):
+            continue
+        places.insert(at, (first, last))
+        spans.update((kind, *outer(start, end)) for kind, start, end in scan(inner))
+        work.append((unwrap(inner), outer))
     return open_spans, sorted(spans, key=order)
 
 

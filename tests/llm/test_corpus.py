@@ -213,6 +213,32 @@ def test_secrets_are_found_at_every_place_of_an_encoded_part():
         assert starts == [found.start() for found in re.finditer(re.escape(packed[:20]), text)]
 
 
+def test_secrets_are_found_in_odd_wrapped_and_large_layers():
+    def kinds(data: bytes, wrapped: bool = False) -> list[tuple[str, int, int]]:
+        packed = (base64.encodebytes if wrapped else base64.b64encode)(data).decode().strip()
+        spans = secrets.find_secrets(f"see\n{packed}\nthere")[1]
+        assert all(4 <= start < end <= 4 + len(packed) for _, start, end in spans)
+        return [(kind, start - 4, end - 4 - len(packed)) for kind, start, end in spans]
+
+    # Made-up bytes around the secret: no-break space, byte order mark, form feed, and one that isn't UTF-8.
+    for odd in ("\xa0".encode(), "\ufeff".encode(), b"\f", b"\xff"):
+        data = odd + b" " + SECRET.encode() + b" " + odd
+        assert kinds(data) == kinds(gzip.compress(data)) == [("assign", 0, 0)]
+    noise = random.Random(1).randbytes(300).hex(",").encode()
+    assert kinds(gzip.compress(noise + SECRET.encode()), wrapped=True) == [("assign", 0, 0)]
+    assert [kind for kind, *_ in kinds(b"." * 50 + SECRET.encode() + b"." * 50, wrapped=True)] == ["assign"]
+    assert kinds(gzip.compress(b"<>" * (33 << 20) + SECRET.encode())) == [("assign", 0, 0)]
+    assert kinds(gzip.compress(gzip.compress(SECRET.encode()))) == [("assign", 0, 0)]
+
+
+def test_no_piece_of_a_large_layer_cuts_a_secret(monkeypatch):
+    monkeypatch.setattr(secrets, "PIECE_BYTES", 64)
+    inner = base64.b64encode(gzip.compress(random.Random(2).randbytes(90).hex(",").encode() + SECRET.encode())).decode()
+    for shift in range(0, 64, 7):
+        packed = base64.b64encode(gzip.compress(("<" * shift + f"({inner})" + "é" * 100).encode())).decode()
+        assert [kind for kind, *_ in secrets.find_secrets(packed)[1]] == ["assign"]
+
+
 def test_lines_of_a_recurring_template_go(spark):
     rows = [(k, f"own line {'abcdefghijklmnop'[k]} of text number\nServed from cache in {k} ms by node alpha\n") for k in range(12)]
     frame = spark.createDataFrame([*rows, (50, None), (51, ""), (52, "Served from somewhere else")], "doc_id long, text string")
