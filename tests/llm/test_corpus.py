@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -247,6 +248,17 @@ def test_lines_of_a_recurring_template_go(spark):
     assert [(found[k].text, found[k].n_lines, found[k].n_dropped) for k in (50, 51, 52)] == [(None, 0, 0), ("", 0, 0), ("Served from somewhere else", 1, 0)]
 
 
+def test_message_types_with_equal_beginnings_are_told_apart(spark):
+    names = ["".join(pair) for pair in itertools.product("abcdef", "uvwxyz")]
+    kinds = ["{} logged in from the office", "{} has left the building now", "{} could not open the door"]
+    rows = [(k, f"2024-01-0{k % 9} 12:00 {k} " + kinds[k % 3].format(names[k])) for k in range(36)]
+    ends = ["dark night", "good day", "long way", "red house", "cold wind", "new song", "late train", "big tree", "wild ride", "small town", "fine line", "sad end"]
+    unique = [(100 + k, f"It was a {end}") for k, end in enumerate(ends)]
+    frame = spark.createDataFrame([*rows, *unique], "doc_id long, text string")
+    found = {row.doc_id: row.n_dropped for row in line_templates.drop_template_lines(frame).collect()}
+    assert found == {k: int(k < 100) for k, _ in [*rows, *unique]}
+
+
 def test_archive_gives_back_every_page(spark):
     page = "<html>\r\n\r\n" + "é" * 100
     rows = [(3, "http://b.example.org/x", page), (1, "https://a.example.org/y?z", page), (2, None, page + "!"), (4, "http://b.example.org/x", None), (None, "x y\n", "short"), (5, "q", "short")]
