@@ -259,6 +259,16 @@ def test_message_types_with_equal_beginnings_are_told_apart(spark):
     assert found == {k: int(k < 100) for k, _ in [*rows, *unique]}
 
 
+def test_long_lines_of_two_different_texts_go_but_not_those_of_copies(spark):
+    words = [f"w{''.join(pair)}" for pair in itertools.product("abcdefgh", "stuvwxyz")]
+    own = [" ".join(words[k : k + 12]) for k in range(0, 48, 12)]
+    shared = "this page was printed on day {} and may not be sold or copied by anyone"
+    rows = [(1, f"{own[0]}\n{shared.format(1)}\n{own[1]}"), (2, f"{own[2]}\n{shared.format(22)}"), (3, f"{own[3]}\n{own[3][::-1]}"), (4, f"{own[3]}\n{own[3][::-1]} more")]
+    found = {row.doc_id: row for row in line_templates.drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[k].n_dropped for k in (1, 2, 3, 4)] == [1, 1, 0, 0]
+    assert found[1].text == f"{own[0]}\n{own[1]}"
+
+
 def test_archive_gives_back_every_page(spark):
     page = "<html>\r\n\r\n" + "é" * 100
     rows = [(3, "http://b.example.org/x", page), (1, "https://a.example.org/y?z", page), (2, None, page + "!"), (4, "http://b.example.org/x", None), (None, "x y\n", "short"), (5, "q", "short")]
