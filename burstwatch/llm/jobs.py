@@ -22,9 +22,12 @@ from burstwatch.llm import (
     secrets,
     segmentation,
     warc,
+    whitening,
 )
 from burstwatch.sources.tables import read_table
 
+WHITENED = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+
 #: Texts with a lower score count as bad.
 QUALITY_THRESHOLD = 0.3
 
@@ -105,3 +108,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("open_secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(joined("open_secrets"), 256).alias("base_sha256"), joined("secrets").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the directions of largest variance, one row for each direction."""
+    rows = read_table(spark, folder, "embeddings")
+    model = whitening.fit(rows)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    white = whitening.whiten(rows.select("vec_id", "embedding"), model).where("whitened is not null")
+    shares = F.array(*(F.lit(float(share)) for share in model.explained)).cast("array<double>")
+    each = white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return each.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
