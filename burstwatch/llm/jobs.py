@@ -17,6 +17,7 @@ from burstwatch.llm import (
     exact_copies,
     jaccard_join,
     line_templates,
+    packing,
     quality,
     repeated_spans,
     secrets,
@@ -37,6 +38,11 @@ def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_tokenizer_file() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are equal up to the case of A to Z, and which one of each group stays."""
     return exact_copies.find_copies(read_table(spark, folder, "documents"))
@@ -123,3 +129,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(shares, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 1,024 tokens, one row for each piece."""
+    pieces = packing.pack(read_table(spark, folder, "documents").select("doc_id", "text"), byte_tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
