@@ -37,6 +37,8 @@ _PARTS = 1000
 _LARGEST = 2.0**46
 #: Directions whose deviation is a smaller share of the largest one hold only rounding errors.
 _FLAT = 1e-10
+#: Products that are a smaller share of the largest one count as zero.
+_NOTHING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -175,11 +177,17 @@ def bidiagonalise(both_products: Callable[[np.ndarray], tuple[float, np.ndarray]
         source = vector.copy()
         for _ in range(2):  # the second time removes what rounding left
             source -= (back[:step] @ source) @ made_by[:step]
-        square, product = both_products(source)
-        length = np.sqrt(max(square, 0.0))
-        largest = max(largest, length)
+        for _ in range(4):
+            square, product = both_products(source)
+            length = np.sqrt(max(square, 0.0))
+            largest = max(largest, length)
+            # A short product can hold rounding errors along earlier columns; then it is formed again without them.
+            along = made_by[:step] @ product
+            if length <= _NOTHING * largest or np.abs(along).max(initial=0) <= 1e-12 * length:
+                break
+            source -= along @ made_by[:step]
         following = np.zeros(width)
-        if length > 1e-13 * largest:
+        if length > _NOTHING * largest:
             bidiagonal[step, step] = length
             made_by[step], back[step] = source / length, product / length
             following = back[step] - length * vector
@@ -188,7 +196,7 @@ def bidiagonalise(both_products: Callable[[np.ndarray], tuple[float, np.ndarray]
         for _ in range(2):
             following -= (right[: step + 1] @ following) @ right[: step + 1]
         length = np.linalg.norm(following)
-        if length > 1e-13 * largest:
+        if length > _NOTHING * largest:
             bidiagonal[step, step + 1] = length
         else:  # everything reachable from here is done: go on in any new direction
             following = random.standard_normal(width)
