@@ -297,19 +297,29 @@ def log_routing_job(spark: SparkSession, folder: str, run: str | None = None) ->
 ALERT_OUTPUT = ["service", "window_start", "window_end", "errorCount", "threshold", "windowSizeSeconds", "triggeredAt"]
 
 
-def error_alerting_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """Exact alerts over the error topic, resumable from checkpoints."""
+def error_alerting_job(
+    spark: SparkSession, folder: str, run: str | None = None, missing: str = "wait", max_bytes: int = settings.DEFAULT_BATCH_BYTES
+) -> DataFrame:
+    """Exact alerts over the error topic, resumable from checkpoints.
+
+    Files may come in any order.  Records wait for earlier ones of their partition; a call with
+    `missing="skip"` gives up those that haven't come.
+    """
     out = run_folder(spark, "error_alerting_job", run)
     _await(streams.start_error_decode(spark, folder, "error_log_records", f"{out}/decoded", f"{out}/checkpoints/decode"))
-    decoded = spark.readStream.schema(streams.DECODED).parquet(f"{out}/decoded").where(F.col("outcome") == "decoded")
-    _await(streams.start_alerting(decoded, f"{out}/alerts", f"{out}/state", f"{out}/checkpoints/alerts", THRESHOLD, WINDOW))
+    decoded = streams.read_counted_stream(spark, f"{out}/decoded", streams.DECODED, F.col("outcome") == "decoded", max_bytes)
+    _await(streams.start_alerting(decoded, f"{out}/alerts", f"{out}/state", f"{out}/checkpoints/alerts", THRESHOLD, WINDOW, missing=missing))
     return streams.read_alerts(spark, f"{out}/alerts").select(*ALERT_OUTPUT, "record_key")
 
 
-def _topology(spark: SparkSession, source: str | DataFrame, out: str, on_error: str = "quarantine") -> str:
-    _await(streams.start_routing(spark, source, "raw_log_records", f"{out}/routed", f"{out}/checkpoints/routing", on_error))
-    errors = streams.read_routed_stream(spark, f"{out}/routed", settings.ERROR_LOGS_TOPIC)
-    _await(streams.start_alerting(errors, f"{out}/alerts", f"{out}/state", f"{out}/checkpoints/alerts", THRESHOLD, WINDOW))
+def _topology(spark: SparkSession, source: str | DataFrame, out: str, on_error: str = "quarantine", missing: str = "wait") -> str:
+    routing = streams.start_routing(
+        spark, source, "raw_log_records", f"{out}/routed", f"{out}/checkpoints/routing", on_error, keep_unrouted=True
+    )
+    _await(routing)
+    is_error = F.col("topic") == settings.ERROR_LOGS_TOPIC
+    errors = streams.read_counted_stream(spark, f"{out}/routed", streams.ROUTED, is_error)
+    _await(streams.start_alerting(errors, f"{out}/alerts", f"{out}/state", f"{out}/checkpoints/alerts", THRESHOLD, WINDOW, missing=missing))
     return f"{out}/alerts"
 
 
@@ -330,10 +340,10 @@ def alert_pipeline(spark: SparkSession, folder: str) -> DataFrame:
     return alerting.replay_alerts(errors, THRESHOLD, WINDOW, PARTITION_CLOCK, "each").select(*ALERT_OUTPUT)
 
 
-def log_alert_topology(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """Routing chained to exact alerting through the error destination."""
+def log_alert_topology(spark: SparkSession, folder: str, run: str | None = None, missing: str = "wait") -> DataFrame:
+    """Routing chained to exact alerting through the error destination (`missing` as in `error_alerting_job`)."""
     out = run_folder(spark, "log_alert_topology", run)
-    return streams.read_alerts(spark, _topology(spark, folder, out)).select(*ALERT_OUTPUT)
+    return streams.read_alerts(spark, _topology(spark, folder, out, missing=missing)).select(*ALERT_OUTPUT)
 
 
 def broker_log_alert_job(
@@ -343,6 +353,7 @@ def broker_log_alert_job(
     records: DataFrame | None = None,
     sink: Callable[[DataFrame], DataStreamWriter] | None = None,
     on_error: str = "quarantine",
+    missing: str = "wait",
 ) -> DataFrame | None:
     """The whole application from broker record to broker record: every record it sends to each topic.
 
@@ -350,10 +361,11 @@ def broker_log_alert_job(
     by default the raw log topic of the folder is read.  `sink` says where the
     records go (see `streaming.jobs.start_sending`); then nothing is returned.
     By default they go to a table, which is returned.  With `on_error="fail"`
-    the first undecodable record stops the job.
+    the first undecodable record stops the job.  A broker that has deleted its oldest
+    records, or leaves out offsets, needs `missing="skip"`.
     """
     out = run_folder(spark, "broker_log_alert_job", run)
-    alerts_root = _topology(spark, folder if records is None else records, out, on_error)
+    alerts_root = _topology(spark, folder if records is None else records, out, on_error, missing)
     writer = sink or streams.parquet_sink(f"{out}/sent")
     _await(streams.start_sending(spark, f"{out}/routed", alerts_root, writer, f"{out}/checkpoints/sending"))
     if sink is not None:

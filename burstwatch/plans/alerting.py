@@ -33,8 +33,8 @@ WINDOW_KEY = ["service", "window_start"]
 class AlertState(NamedTuple):
     """Saved clocks (domain columns, `clock`, `last_seq`) and open counts (service, window_start, window_end, errorCount)."""
 
-    clock: DataFrame
-    counts: DataFrame
+    clock: DataFrame | None
+    counts: DataFrame | None
 
 
 def clocked_rows(
@@ -114,6 +114,20 @@ def replay_alerts(
     return alerts_of_clocked(rows, threshold, window_seconds, emit, saved, triggered_at, slice_rows)
 
 
+def advanced_clock(rows: DataFrame, clock: DataFrame | None, clock_by: Sequence[str] = PARTITION_CLOCK) -> DataFrame:
+    """The clocks and the last `seq` of all domains after `rows`."""
+    new = rows.groupBy(*clock_by).agg(F.max("record_ts").alias("clock"), F.max("seq").alias("last_seq"))
+    if clock is None:
+        return new
+    return new.unionByName(clock).groupBy(*clock_by).agg(F.max("clock").alias("clock"), F.max("last_seq").alias("last_seq"))
+
+
+def changed_counts(rows: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """The counts of the windows that `rows` add to, on top of the saved `counts`."""
+    new = drop_late(rows).groupBy("service", "window_start", "window_end").agg(F.count(F.lit(1)).alias("errorCount"))
+    return _with_saved_counts(new, None if counts is None else AlertState(None, counts))
+
+
 def state_of_clocked(
     rows: DataFrame,
     saved: AlertState | None,
@@ -126,11 +140,9 @@ def state_of_clocked(
     time may still bring rows for old windows.  With `n_domains`, the number of
     all domains there are, windows that each of them has closed are left out.
     """
-    kept = drop_late(rows)
-    clock = rows.groupBy(*clock_by).agg(F.max("record_ts").alias("clock"), F.max("seq").alias("last_seq"))
-    counts = kept.groupBy("service", "window_start", "window_end").agg(F.count(F.lit(1)).alias("errorCount"))
+    clock = advanced_clock(rows, None if saved is None else saved.clock, clock_by)
+    counts = changed_counts(rows)
     if saved is not None:
-        clock = clock.unionByName(saved.clock).groupBy(*clock_by).agg(F.max("clock").alias("clock"), F.max("last_seq").alias("last_seq"))
         counts = counts.unionByName(saved.counts).groupBy("service", "window_start", "window_end").agg(
             F.sum("errorCount").cast("bigint").alias("errorCount")
         )

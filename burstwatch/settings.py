@@ -15,6 +15,8 @@ WARN_LOGS_TOPIC = "warn-logs"
 ERROR_LOGS_TOPIC = "error-logs"
 ALERTS_TOPIC = "alerts"
 QUARANTINE_TOPIC = "quarantine"
+# Place of records that go nowhere: null events and logs that match no branch.
+UNROUTED_TOPIC = "unrouted"
 
 # Level of each severity branch, in the order the branches are tried.
 BRANCHES = ((INFO_LOGS_TOPIC, "INFO"), (WARN_LOGS_TOPIC, "WARN"), (ERROR_LOGS_TOPIC, "ERROR"))
@@ -33,6 +35,10 @@ ALERT_FIELDS = ("service", "errorCount", "threshold", "windowSizeSeconds", "trig
 # holds more than one slice of a hot group.
 DEFAULT_SLICE_ROWS = 1 << 21
 
+# Bytes of routed or decoded files that the alert stage takes at once, so that a
+# first run over a long history doesn't hold all of it.
+DEFAULT_BATCH_BYTES = 1 << 30
+
 ENVELOPE_FIELDS = ("seq", "topic_partition", "partition_offset", "record_ts", "record_key")
 
 ENVELOPE = T.StructType(

@@ -9,9 +9,9 @@ the sink's metadata log; outputs that need update semantics go through
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,13 +19,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from burstwatch import settings
 from burstwatch.operators.alerts import alert_notify, alert_project
 from burstwatch.operators.codec import classify_alert_records, classify_log_records, encode_alerts, has_wire_level, log_payload, stop_on_bad
-from burstwatch.operators.lateness import PARTITION_CLOCK
 from burstwatch.operators.stamp import log_stamp
 from burstwatch.operators.windows import counted_errors, window_counts
-from burstwatch.plans.alerting import AlertState, alerts_of_clocked, clocked_rows, out_of_order, state_of_clocked
 from burstwatch.plans.routing import routed_records
 from burstwatch.sources.tables import read_topic_stream
 from burstwatch.streaming import sinks
+from burstwatch.streaming.alerting import alert_batch_writer, start_alerting
 from burstwatch.workspace import read_output
 
 ROUTED = T.StructType(
@@ -57,13 +56,6 @@ DECODED = T.StructType(
     ]
 )
 
-CLOCK_DOMAIN_TYPES = {"topic_partition": T.IntegerType(), "service": T.StringType()}
-
-
-def clock_state_schema(clock_by: Sequence[str]) -> T.StructType:
-    """Schema of saved clocks: the domain columns, then `clock`."""
-    fields = [T.StructField(c, CLOCK_DOMAIN_TYPES.get(c, T.StringType())) for c in clock_by]
-    return T.StructType(fields + [T.StructField("clock", T.TimestampType()), T.StructField("last_seq", T.LongType())])
 COUNT_STATE = T.StructType(
     [
         T.StructField("service", T.StringType()),
@@ -74,15 +66,6 @@ COUNT_STATE = T.StructType(
 )
 
 
-def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
 def _records(
     spark: SparkSession, source: str | DataFrame, name: str | None, schema: T.StructType, max_files_per_trigger: int | None
 ) -> DataFrame:
@@ -108,7 +91,7 @@ def land_records(
     """Land every wire record of a topic, untouched, in a parquet table."""
     stream = _records(spark, source, name, settings.WIRE_RECORD, max_files_per_trigger)
     writer = stream.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _start(writer, checkpoint, available_now, processing_time)
+    return sinks.start(writer, checkpoint, available_now, processing_time)
 
 
 def start_routing(
@@ -121,17 +104,18 @@ def start_routing(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    keep_unrouted: bool = False,
 ) -> StreamingQuery:
-    """Route the raw log topic into `routed_out`, one folder per destination."""
+    """Route the raw log topic into `routed_out`, one folder per destination (see `plans.routing.routed_records`)."""
     stream = _records(spark, source, name, settings.WIRE_RECORD, max_files_per_trigger)
     writer = (
-        routed_records(stream, on_error)
+        routed_records(stream, on_error, keep_unrouted)
         .writeStream.format("parquet")
         .option("path", routed_out)
         .partitionBy("topic")
         .outputMode("append")
     )
-    return _start(writer, checkpoint, available_now, processing_time)
+    return sinks.start(writer, checkpoint, available_now, processing_time)
 
 
 def read_routed_stream(spark: SparkSession, routed_out: str, topic: str = settings.ERROR_LOGS_TOPIC) -> DataFrame:
@@ -140,18 +124,25 @@ def read_routed_stream(spark: SparkSession, routed_out: str, topic: str = settin
     return stream.where(F.col("topic") == F.lit(topic))
 
 
+def read_counted_stream(spark: SparkSession, table: str, schema: T.StructType, counted: Column, max_bytes: int = settings.DEFAULT_BATCH_BYTES) -> DataFrame:
+    """Every record of a routed or decoded table as the alert stage takes them: `service` is null unless `counted`."""
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(int(max_bytes))).parquet(table)
+    return stream.withColumn("service", F.when(counted, F.col("service")))
+
+
 def decoded_errors(records: DataFrame, on_error: str = "quarantine") -> DataFrame:
     """Error records with their typed log, or with the raw payload and the reason.
 
-    `outcome` is `decoded` or `quarantine`; null events give no row.  With
+    `outcome` is `decoded`, `quarantine` or, for a null event, `empty`.  With
     `on_error="fail"` the first bad record stops the job.
     """
-    c = _checked(classify_log_records(records), on_error, "log").where(F.col("reason").isNotNull() | ~F.col("null_event"))
+    c = _checked(classify_log_records(records), on_error, "log")
+    outcome = F.when(F.col("reason").isNotNull(), "quarantine").when(F.col("null_event"), "empty").otherwise("decoded")
     return c.select(
         *settings.ENVELOPE_FIELDS, "id", "level", "service", "message", "timestamp",
         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("raw_payload"),
         "reason",
-        F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantine")).alias("outcome"),
+        outcome.alias("outcome"),
     )
 
 
@@ -177,80 +168,7 @@ def start_error_decode(
     """Write the error topic, decoded for the alert stage, partitioned by `outcome`."""
     stream = _records(spark, source, name, settings.WIRE_RECORD, max_files_per_trigger)
     writer = decoded_errors(stream, on_error).writeStream.format("parquet").option("path", out).partitionBy("outcome").outputMode("append")
-    return _start(writer, checkpoint, available_now, processing_time)
-
-
-def _load_state(spark: SparkSession, state_root: str, batch_id: int, clock_by: Sequence[str]) -> AlertState:
-    clock = spark.read.schema(clock_state_schema(clock_by)).parquet(sinks.batch_path(f"{state_root}/clock", batch_id))
-    counts = spark.read.schema(COUNT_STATE).parquet(sinks.batch_path(f"{state_root}/counts", batch_id))
-    return AlertState(clock, counts)
-
-
-def alert_batch_writer(
-    alerts_root: str,
-    state_root: str,
-    threshold: int = settings.DEFAULT_THRESHOLD,
-    window_seconds: int = settings.DEFAULT_WINDOW_SECONDS,
-    clock_by: Sequence[str] = PARTITION_CLOCK,
-    n_domains: int | None = None,
-):
-    """The `foreachBatch` function of the exact alert stage.
-
-    It resumes from the state of the newest earlier batch, appends one
-    alert per count at or over the threshold as wire JSON keyed by service,
-    then saves the new state.  A replayed batch finds its alerts published
-    and only completes the state.  Lateness follows `seq` order, so a batch
-    with rows from before an earlier batch of their domain is an error.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if sinks.is_published(spark, f"{state_root}/counts", batch_id):
-            return
-        prev = sinks.latest_before(spark, f"{state_root}/counts", batch_id)
-        saved = _load_state(spark, state_root, prev, clock_by) if prev is not None else None
-        rows = clocked_rows(batch, window_seconds, clock_by, saved).persist()
-        try:
-            if saved is not None and (wrong := out_of_order(rows, saved, clock_by).first()) is not None:
-                domain = ", ".join(f"{name} {wrong[name]}" for name in clock_by)
-                raise ValueError(f"{domain}: record with seq {wrong.first_seq} arrived after seq {wrong.last_seq} was counted")
-            alerts = alerts_of_clocked(rows, threshold, window_seconds, "each", saved)
-            wire = encode_alerts(alerts).withColumn("payload", F.encode(F.col("payload"), "UTF-8"))
-            sinks.publish_batch(wire, alerts_root, batch_id)
-            state = state_of_clocked(rows, saved, clock_by, n_domains)
-            sinks.publish_batch(state.clock.select(*clock_by, "clock", "last_seq"), f"{state_root}/clock", batch_id)
-            sinks.publish_batch(state.counts, f"{state_root}/counts", batch_id)
-        finally:
-            rows.unpersist()
-
-    return run
-
-
-def start_alerting(
-    errors: DataFrame,
-    alerts_root: str,
-    state_root: str,
-    checkpoint: str,
-    threshold: int = settings.DEFAULT_THRESHOLD,
-    window_seconds: int = settings.DEFAULT_WINDOW_SECONDS,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    clock_by: Sequence[str] = PARTITION_CLOCK,
-    n_domains: int | None = None,
-) -> StreamingQuery:
-    """Count a stream of error logs and append exact alerts (see `plans.alerting`).
-
-    `clock_by` names the clock domains: topic partitions by default, or for
-    instance partition and service.  `n_domains`, if all of them are
-    known, lets closed windows leave the state (see `plans.alerting.state_of_clocked`).
-    """
-    sinks.make_folder(errors.sparkSession, alerts_root)  # so that a listener can start before the first alert
-    domains = [c for c in clock_by if c != "service"]
-    counted = errors.where(F.col("service").isNotNull()).select("seq", *domains, "record_ts", "service")
-    writer = counted.writeStream.foreachBatch(
-        alert_batch_writer(alerts_root, state_root, threshold, window_seconds, clock_by, n_domains)
-    )
-    return _start(writer, checkpoint, available_now, processing_time)
+    return sinks.start(writer, checkpoint, available_now, processing_time)
 
 
 def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
@@ -327,7 +245,7 @@ def start_listener(
     stream = _records(spark, source, name, schema, max_files_per_trigger)
     out_df = notified_alerts(stream, on_error)
     writer = out_df.writeStream.format("parquet").option("path", out).partitionBy("outcome").outputMode("append")
-    return _start(writer, subscriber_checkpoint(checkpoint_root, subscriber), available_now, processing_time)
+    return sinks.start(writer, subscriber_checkpoint(checkpoint_root, subscriber), available_now, processing_time)
 
 
 #: What the application sends: one row per record and topic.
@@ -364,14 +282,14 @@ def start_sending(
     bytes.  An alert has the `seq` of the error that raised its count and no
     record time, so the broker sets it.
     """
-    routed = spark.readStream.schema(ROUTED).parquet(routed_out).select(
+    routed = spark.readStream.schema(ROUTED).parquet(routed_out).where(F.col("topic") != settings.UNROUTED_TOPIC).select(
         "seq", "record_key", F.coalesce(F.encode("payload", "UTF-8"), "raw_payload").alias("value"), "record_ts", "topic"
     )
     alerts = spark.readStream.schema(ALERTS).parquet(alerts_root).select(
         "seq", "record_key", F.col("payload").alias("value"), F.lit(None).cast("timestamp").alias("record_ts"),
         F.lit(settings.ALERTS_TOPIC).alias("topic"),
     )
-    return _start(sink(routed.unionByName(alerts)), checkpoint, available_now, processing_time)
+    return sinks.start(sink(routed.unionByName(alerts)), checkpoint, available_now, processing_time)
 
 
 def count_batch_writer(counts_root: str):
@@ -405,7 +323,7 @@ def start_window_counts(
         errors = errors.withWatermark("record_ts", watermark)
     counts = window_counts(errors, window_seconds)
     writer = counts.writeStream.outputMode("update").foreachBatch(count_batch_writer(counts_root))
-    return _start(writer, checkpoint, available_now, processing_time)
+    return sinks.start(writer, checkpoint, available_now, processing_time)
 
 
 def latest_counts(spark: SparkSession, counts_root: str) -> DataFrame:
@@ -438,7 +356,7 @@ def start_update_alerts(
         sinks.publish_batch(alerts.withColumn("payload", F.encode(F.col("payload"), "UTF-8")), alerts_root, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(run)
-    return _start(writer, checkpoint, available_now, processing_time)
+    return sinks.start(writer, checkpoint, available_now, processing_time)
 
 
 def start_publishing(
@@ -465,4 +383,4 @@ def start_publishing(
         F.when(ok, F.lit("published")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
     writer = out_df.writeStream.format("parquet").option("path", out).partitionBy("outcome").outputMode("append")
-    return _start(writer, checkpoint, available_now, processing_time)
+    return sinks.start(writer, checkpoint, available_now, processing_time)
