@@ -407,17 +407,17 @@ def log_alert_service(spark: SparkSession, folder: str, run: str | None = None)
     return lines.select("service", "errorCount", "threshold", "windowSizeSeconds", "line")
 
 
-def resumable_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Window error counts kept in a checkpointed streaming state store."""
-    out = run_folder(spark, "resumable_counts")
+def resumable_counts(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Window error counts kept in a checkpointed streaming state store, read from there; a named run adds only new logs."""
+    out = run_folder(spark, "resumable_counts", run)
     logs = read_topic_stream(spark, folder, settings.TYPED_LOG, "app_logs")
     _await(streams.start_window_counts(logs, f"{out}/updates", f"{out}/checkpoint", WINDOW))
-    return streams.latest_counts(spark, f"{out}/updates")
+    return streams.counts_in_state(spark, f"{out}/checkpoint")
 
 
-def alerts_update_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The live alert stage under a zero-second watermark, one update per micro-batch."""
-    out = run_folder(spark, "alerts_update_stream")
+def alerts_update_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The live alert stage under a zero-second watermark, one update per micro-batch; a named run can be resumed."""
+    out = run_folder(spark, "alerts_update_stream", run)
     logs = read_topic_stream(spark, folder, settings.TYPED_LOG, "app_logs")
     _await(streams.start_update_alerts(logs, f"{out}/alerts", f"{out}/checkpoint", THRESHOLD, WINDOW))
     return streams.read_alerts(spark, f"{out}/alerts").select(*ALERT_OUTPUT, "record_key")

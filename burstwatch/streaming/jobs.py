@@ -326,6 +326,17 @@ def start_window_counts(
     return sinks.start(writer, checkpoint, available_now, processing_time)
 
 
+def counts_in_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts that a query of `start_window_counts` holds in its state store after its last batch."""
+    if not sinks.exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], COUNT_STATE)
+    held = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
+    service, window, count = (F.col(f"`{name}`") for name in held.columns)
+    return held.select(
+        service.alias("service"), window["start"].alias("window_start"), window["end"].alias("window_end"), count.alias("errorCount")
+    )
+
+
 def latest_counts(spark: SparkSession, counts_root: str) -> DataFrame:
     """The newest count per (service, window) among published updates."""
     updates = spark.read.schema(COUNT_STATE).parquet(counts_root)

@@ -129,3 +129,20 @@ def test_strict_mode_stops_and_a_chosen_sink_gets_the_records(spark, sf0001, scr
     records = read_topic_stream(spark, sf0001, settings.WIRE_RECORD, "raw_log_records")
     assert jobs.broker_log_alert_job(spark, "", records=records, sink=streams.parquet_sink(f"{scratch}/sent")) is None
     assert spark.read.parquet(f"{scratch}/sent").count() == jobs.broker_log_alert_job(spark, sf0001).count()
+
+
+def test_named_counts_go_on_from_their_state(spark, sf0001, scratch):
+    logs = read_table(spark, sf0001, "app_logs")
+    middle = logs.agg(F.expr("percentile(seq, 0.5)")).first()[0]
+    path, name = f"{scratch}/app_logs.parquet", os.path.basename(scratch)
+    logs.where(F.col("seq") <= middle).coalesce(1).write.parquet(path)
+    first = {tuple(row)[:2]: row.errorCount for row in jobs.resumable_counts(spark, scratch, run=name).collect()}
+    updates = jobs.alerts_update_stream(spark, scratch, run=name).count()
+    logs.where(F.col("seq") > middle).coalesce(1).write.mode("append").parquet(path)
+    resumed = jobs.resumable_counts(spark, scratch, run=name)
+    assert bag(resumed.collect()) == bag(jobs.error_window_counts(spark, sf0001).collect())
+    assert 0 < sum(first.values()) < resumed.agg(F.sum("errorCount")).first()[0]
+    # The second call has read only the new logs: one more batch of updates.
+    out = jobs.run_folder(spark, "resumable_counts", name)
+    assert spark.read.parquet(f"{out}/updates").select("batch_id").distinct().count() == 2
+    assert jobs.alerts_update_stream(spark, scratch, run=name).count() >= updates
