@@ -9,6 +9,8 @@ built-in Spark expression, so it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,31 +18,47 @@ from pyspark.sql import functions as F
 # minutes, optional seconds, optional fraction of up to nine digits.
 ISO_LOCAL_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
 
-END_MARK = "end of payload"
-
 
 def payload_text(payload: Column) -> Column:
     """The payload bytes as a string; invalid UTF-8 is kept and flagged elsewhere."""
     return payload.cast("string")
 
 
+def _mark(text: Column) -> Column:
+    """An end mark that the text can't hold: its own digest."""
+    return F.md5(text)
+
+
 def parse_json_text(text: Column) -> Column:
     """Parse text into a VARIANT array whose first element is its JSON value; NULL when it isn't JSON.
 
     The parser stops after the first value of a text.  So the text is put into
     an array before an end mark: the mark is the second and last element only
     if the text holds exactly one value (see `single_value`).  Single quotes,
-    truncation, empty text and repeated keys are invalid.
+    truncation, empty text and repeated keys are invalid (for these, see `last_values`).
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _mark(text), F.lit('"]')))
 
 
-def single_value(parsed: Column) -> Column:
+def single_value(parsed: Column, text: Column) -> Column:
     """The one value of a text parsed by `parse_json_text`; NULL when it holds none or several."""
-    whole = (F.try_variant_get(parsed, "$[1]", "string") == END_MARK) & F.try_variant_get(parsed, "$[2]", "string").isNull()
+    whole = (F.try_variant_get(parsed, "$[1]", "string") == _mark(text)) & F.try_variant_get(parsed, "$[2]", "string").isNull()
     return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
+def last_values(text: Column, names: Sequence[str]) -> Column:
+    """The fields `names` of a text that is one JSON object, as a VARIANT object; NULL for any other text.
+
+    A key may be repeated; its last value counts.  Absent fields are null.  It is slower than
+    `parse_json_text`, so it is for the texts that that one refuses.
+    """
+    whole = F.concat(F.lit('{"value":'), text, F.lit(',"end":"'), _mark(text), F.lit('"}'))
+    fields = ", ".join(f"`{name}`: variant" for name in names)
+    read = F.from_json(whole, f"`value` struct<{fields}>, `end` string", {"allowSingleQuotes": "false"})
+    single = (F.json_object_keys(whole) == F.array(F.lit("value"), F.lit("end"))) & (read["end"] == _mark(text))
+    return F.when(single & read["value"].isNotNull(), F.to_variant_object(read["value"]))
+
+
 def json_field(v: Column, name: str, type_name: str = "variant") -> Column:
     """Field `name` of a parsed JSON object, as `type_name` (NULL when absent)."""
     return F.try_variant_get(v, f"$.{name}", type_name)

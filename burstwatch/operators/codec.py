@@ -9,6 +9,7 @@ stops at the first bad record instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from burstwatch.functions.wire import (
     json_field,
     json_field_kind,
     json_object_keys_of,
+    last_values,
     parse_json_text,
     single_value,
     payload_text,
@@ -52,12 +54,20 @@ def _with(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select("*", *[c.alias(n) for n, c in cols.items()])
 
 
-def _parsed(records: DataFrame) -> DataFrame:
-    """Records with the payload text, its UTF-8 check and its parse, each computed once."""
+def _parsed(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Records with the payload text, its UTF-8 check, its value and its keys, each computed once.
+
+    A second reader takes the fields `names` from objects that repeat a key.
+    """
     text = payload_text(F.col("payload"))
     d = _with(records, _t=text)
     d = _with(d, _utf8=F.is_valid_utf8(F.col("_t")), _array=parse_json_text(F.col("_t")))
-    return _with(d, _v=single_value(F.col("_array")))
+    d = _with(d, _single=single_value(F.col("_array"), F.col("_t")))
+    refused = F.col("_single").isNull() & F.col("_utf8") & (F.length("_t") > 0)
+    d = _with(d, _last=F.when(refused, last_values(F.col("_t"), names)))
+    repeated = F.col("_last").isNotNull()
+    keys = F.when(repeated, F.json_object_keys("_t")).otherwise(json_object_keys_of(F.col("_single")))
+    return _with(d, _v=F.when(repeated, F.col("_last")).otherwise(F.col("_single")), _keys=keys)
 
 
 def _time_parts(d: DataFrame, name: str, prefix: str) -> DataFrame:
@@ -96,14 +106,14 @@ def classify_log_records(records: DataFrame) -> DataFrame:
     `reason` is NULL for a record that decodes.  The JSON text `null` is a
     null event: it is not bad and holds no log.  A level may be one of the
     names or its ordinal 0, 1, 2; a time an integer array or ISO text.  A
-    text field holding another JSON value keeps that value as text.  The
+    text field holding another JSON value keeps that value as text.  Of a
+    repeated key the last value counts.  The
     payload is parsed once into a VARIANT and every check reads it.
     """
-    d = _parsed(records)
+    d = _parsed(records, settings.LOG_FIELDS)
     v = F.col("_v")
     d = _with(
         d,
-        _keys=json_object_keys_of(v),
         _level_kind=json_field_kind(v, "level"),
         _level_text=json_field(v, "level", "string"),
         **{f"_{n}": json_field(v, n, "string") for n in ("id", "service", "message")},
@@ -205,12 +215,11 @@ def classify_alert_records(records: DataFrame) -> DataFrame:
     payload or the text `null` holds no alert.  A field of the wrong JSON
     kind makes the record bad.
     """
-    d = _parsed(records)
+    d = _parsed(records, settings.ALERT_FIELDS)
     v = F.col("_v")
     names = ("service", "errorCount", "threshold", "windowSizeSeconds")
     d = _with(
         d,
-        _keys=json_object_keys_of(v),
         _service=json_field(v, "service", "string"),
         _count=json_field(v, "errorCount", "bigint"),
         _threshold=json_field(v, "threshold", "bigint"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -22,9 +23,9 @@ ALERTED = ["error_alerting_job", "log_alert_topology", "log_alert_service"]
 FIXED = ["service", "errorCount", "threshold"]
 
 
-# Made up for the test: payloads that hold more than one JSON value, or a key twice.
+# Made up for the test: payloads that don't hold exactly one JSON value.
 GOOD = json.dumps({"id": "1", "level": "INFO", "service": "a", "message": "m", "timestamp": None})
-BAD = [GOOD + " trailing", GOOD + GOOD, "null x", GOOD + ',"end of payload"', '{"id":"1","id":"2"}', "{}]", ""]
+BAD = [GOOD + " trailing", GOOD + GOOD, "null x", GOOD + ',"end of payload"', GOOD + ',"end of payload"] trailing', '{"id":"1"},"x":1', "{'id':'1','id':'2'}", '{"id":"1","id":"2"', "{}]", ""]
 
 
 def test_a_payload_is_exactly_one_json_value(spark):
@@ -36,6 +37,24 @@ def test_a_payload_is_exactly_one_json_value(spark):
     assert sorted(row.seq for row in alerts.quarantine.collect()) == [2, 3]
 
 
+def test_of_a_repeated_key_the_last_value_counts(spark):
+    # Made up for the test.
+    payloads = [
+        '{"id":"1","level":"INFO","level":2,"id":"2","timestamp":[2026,3,2,1,5],"message":"a","message":null}',
+        '{"id":"1","id":"2","host":"x"}',
+        '{"level":"INFO","level":"info"}',
+        '{"timestamp":"never","timestamp":"2026-03-02T01:05"}',
+        '{"id":"1","id":"2"} {}',
+    ]
+    found = codec.decode_logs(wire_df(spark, payloads))
+    got = {row.seq: (row.id, row.level, row.message, row.timestamp) for row in found.rows.collect()}
+    time = dt.datetime(2026, 3, 2, 1, 5)
+    assert got == {0: ("2", "ERROR", None, time), 3: (None, None, None, time)}
+    assert {row.seq: row.reason for row in found.quarantine.collect()} == {1: "unknown field", 2: "unknown level", 4: "malformed json"}
+    alerts = codec.decode_alerts(wire_df(spark, ['{"service":"a","service":"b","errorCount":"x","errorCount":3,"other":1}']))
+    assert [(row.service, row.errorCount, row.threshold) for row in alerts.rows.collect()] == [("b", 3, 0)]
+
+
 def test_a_batch_from_before_an_earlier_one_is_an_error(spark, scratch):
     run = streams.alert_batch_writer(f"{scratch}/alerts", f"{scratch}/state")
     run(logs_df(spark, [(5, 0, "2026-03-02 00:05:00", "ERROR", "a")]), 0)
