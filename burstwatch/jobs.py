@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from burstwatch import settings
 from burstwatch.operators import alerts as alert_ops
-from burstwatch.operators import archive, codec, reports, routing, stamp, windows
+from burstwatch.operators import archive, codec, repair, reports, routing, stamp, windows
 from burstwatch.operators.lateness import PARTITION_CLOCK
 from burstwatch.operators.running import running_count
 from burstwatch.plans import alerting
@@ -176,6 +176,28 @@ def log_decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+REPAIRED = [*settings.ENVELOPE_FIELDS, "id", "level", "service", "message", "timestamp"]
+
+
+def quarantine_repair_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Refused raw log records whose content is intact, written to the destinations of their levels.
+
+    What can't be mended goes to a quarantine table.  A named run that is
+    called again adds only records that it hasn't handled.
+    """
+    out = run_folder(spark, "quarantine_repair_job", run)
+    bad = codec.decode_logs(read_table(spark, folder, "raw_log_records")).quarantine.drop("reason")
+    read = repair.mend_logs(bad)
+    kept = read.where("reason is not null").select("seq", "record_ts", "record_key", "payload", "reason")
+    mended = routing.route_by_level(read.where("reason is null")).select(*REPAIRED, "topic")
+    for name, rows in (("repaired", mended), ("quarantine", kept)):
+        held = read_output(spark, f"{out}/{name}", rows.schema).select("seq")
+        writer = rows.join(held, "seq", "left_anti").write.mode("append")
+        (writer.partitionBy("topic") if name == "repaired" else writer).parquet(f"{out}/{name}")
+    logs = read_output(spark, f"{out}/repaired", mended.schema)
+    return logs.select("seq", "topic", "record_key", "record_ts", "id", "level", "service", "message", "timestamp")
+
+
 def encode_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Typed logs as wire JSON."""
     return _rows_and_quarantine(spark, "encode_logs", codec.encode_logs(app_logs(spark, folder))).select("seq", "payload")

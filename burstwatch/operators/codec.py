@@ -54,8 +54,8 @@ def _with(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select("*", *[c.alias(n) for n, c in cols.items()])
 
 
-def _parsed(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Records with the payload text, its UTF-8 check, its value and its keys, each computed once.
+def parsed_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Records with the payload text `_t`, its UTF-8 check, its value `_v` and its `_keys`, each computed once.
 
     A second reader takes the fields `names` from objects that repeat a key.
     """
@@ -110,7 +110,7 @@ def classify_log_records(records: DataFrame) -> DataFrame:
     repeated key the last value counts.  The
     payload is parsed once into a VARIANT and every check reads it.
     """
-    d = _parsed(records, settings.LOG_FIELDS)
+    d = parsed_records(records, settings.LOG_FIELDS)
     v = F.col("_v")
     d = _with(
         d,
@@ -215,7 +215,7 @@ def classify_alert_records(records: DataFrame) -> DataFrame:
     payload or the text `null` holds no alert.  A field of the wrong JSON
     kind makes the record bad.
     """
-    d = _parsed(records, settings.ALERT_FIELDS)
+    d = parsed_records(records, settings.ALERT_FIELDS)
     v = F.col("_v")
     names = ("service", "errorCount", "threshold", "windowSizeSeconds")
     d = _with(
