@@ -27,8 +27,8 @@ from burstwatch.operators.running import running_count
 from burstwatch.plans import alerting
 from burstwatch.plans.routing import destination, routed_logs, routed_records
 from burstwatch.sources.tables import read_table, read_topic_stream
+from burstwatch.streaming import delivery, sinks
 from burstwatch.streaming import jobs as streams
-from burstwatch.streaming import sinks
 from burstwatch.workspace import new_folder, read_output, save_table, shared_folder
 
 THRESHOLD = settings.DEFAULT_THRESHOLD
@@ -316,9 +316,20 @@ def log_routing_job(spark: SparkSession, folder: str, run: str | None = None) ->
     return routed.select("seq", "topic", "record_key", "record_ts", "id", "level", "service", "message", "timestamp", "payload")
 
 
+TAKEN = (
+    "seq long, record_key string, service string, errorCount long, threshold int, windowSizeSeconds string, "
+    "triggeredAt timestamp_ntz, reason string"
+)
 ALERT_OUTPUT = ["service", "window_start", "window_end", "errorCount", "threshold", "windowSizeSeconds", "triggeredAt"]
 
 
+def _error_alerts(spark: SparkSession, folder: str, out: str, missing: str, max_bytes: int) -> str:
+    _await(streams.start_error_decode(spark, folder, "error_log_records", f"{out}/decoded", f"{out}/checkpoints/decode"))
+    decoded = streams.read_counted_stream(spark, f"{out}/decoded", streams.DECODED, F.col("outcome") == "decoded", max_bytes)
+    _await(streams.start_alerting(decoded, f"{out}/alerts", f"{out}/state", f"{out}/checkpoints/alerts", THRESHOLD, WINDOW, missing=missing))
+    return f"{out}/alerts"
+
+
 def error_alerting_job(
     spark: SparkSession, folder: str, run: str | None = None, missing: str = "wait", max_bytes: int = settings.DEFAULT_BATCH_BYTES
 ) -> DataFrame:
@@ -328,10 +339,35 @@ def error_alerting_job(
     `missing="skip"` gives up those that haven't come.
     """
     out = run_folder(spark, "error_alerting_job", run)
-    _await(streams.start_error_decode(spark, folder, "error_log_records", f"{out}/decoded", f"{out}/checkpoints/decode"))
-    decoded = streams.read_counted_stream(spark, f"{out}/decoded", streams.DECODED, F.col("outcome") == "decoded", max_bytes)
-    _await(streams.start_alerting(decoded, f"{out}/alerts", f"{out}/state", f"{out}/checkpoints/alerts", THRESHOLD, WINDOW, missing=missing))
-    return streams.read_alerts(spark, f"{out}/alerts").select(*ALERT_OUTPUT, "record_key")
+    return streams.read_alerts(spark, _error_alerts(spark, folder, out, missing, max_bytes)).select(*ALERT_OUTPUT, "record_key")
+
+
+def alert_once_delivery_job(
+    spark: SparkSession,
+    folder: str,
+    run: str | None = None,
+    send: Callable[[DataFrame, int], None] | None = None,
+    messages: DataFrame | None = None,
+) -> DataFrame:
+    """Alerts over the error topic sent through a broker, and each taken once by its subscriber.
+
+    `send` writes a batch of broker records, for instance with
+    `records.write.format("kafka")`, and `messages` is the topic read as a stream with its
+    headers.  By default a table stands in for the broker.
+    """
+    out = run_folder(spark, "alert_once_delivery_job", run)
+    alerts_root = _error_alerts(spark, folder, out, "wait", settings.DEFAULT_BATCH_BYTES)
+    send = send or delivery.append_to_table(f"{out}/topic")
+    _await(
+        delivery.follow_batches(
+            spark, alerts_root, streams.ALERTS, lambda alerts, call: send(delivery.alert_messages(alerts), call), f"{out}/checkpoints/sender"
+        )
+    )
+    if messages is None:
+        sinks.make_folder(spark, f"{out}/topic")
+        messages = spark.readStream.schema(delivery.BROKER_RECORDS).parquet(f"{out}/topic")
+    _await(delivery.start_taking_alerts(messages, f"{out}/taken", f"{out}/checkpoints/subscriber"))
+    return read_output(spark, f"{out}/taken", TAKEN).where("reason is null").drop("reason")
 
 
 def _topology(spark: SparkSession, source: str | DataFrame, out: str, on_error: str = "quarantine", missing: str = "wait") -> str:
@@ -420,11 +456,7 @@ def log_alert_service(spark: SparkSession, folder: str, run: str | None = None)
     """The whole application: route, alert, deliver to a subscriber and notify."""
     out = run_folder(spark, "log_alert_service", run)
     alerts_root = _topology(spark, folder, out)
-    _await(
-        streams.start_listener(
-            spark, alerts_root, None, f"{out}/notifications", f"{out}/checkpoints", "alert-group", schema=streams.ALERT_WIRE
-        )
-    )
+    _await(streams.start_batch_listener(spark, alerts_root, f"{out}/notifications", f"{out}/checkpoints", "alert-group"))
     lines = read_output(spark, f"{out}/notifications", streams.NOTIFIED).where(F.col("outcome") == "notified")
     return lines.select("service", "errorCount", "threshold", "windowSizeSeconds", "line")
 

@@ -25,6 +25,7 @@ from burstwatch.plans.routing import routed_records
 from burstwatch.sources.tables import read_topic_stream
 from burstwatch.streaming import sinks
 from burstwatch.streaming.alerting import alert_batch_writer, start_alerting
+from burstwatch.streaming.delivery import follow_batches
 from burstwatch.workspace import read_output
 
 ROUTED = T.StructType(
@@ -248,6 +249,24 @@ def start_listener(
     return sinks.start(writer, subscriber_checkpoint(checkpoint_root, subscriber), available_now, processing_time)
 
 
+def start_batch_listener(
+    spark: SparkSession,
+    alerts_root: str,
+    out: str,
+    checkpoint_root: str,
+    subscriber: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """`start_listener` for the alerts that an alerting job published: it reads finished batches only."""
+
+    def notify(alerts: DataFrame, call: int) -> None:
+        sinks.publish_batch(notified_alerts(alerts.select("seq", "record_key", "payload")), out, call)
+
+    checkpoint = subscriber_checkpoint(checkpoint_root, subscriber)
+    return follow_batches(spark, alerts_root, ALERTS, notify, checkpoint, available_now, processing_time)
+
+
 #: What the application sends: one row per record and topic.
 SENT = T.StructType(
     [
