@@ -27,7 +27,7 @@ from burstwatch.operators.running import running_count
 from burstwatch.plans import alerting
 from burstwatch.plans.routing import destination, routed_logs, routed_records
 from burstwatch.sources.tables import read_table, read_topic_stream
-from burstwatch.streaming import delivery, sinks
+from burstwatch.streaming import delivery, history, sinks
 from burstwatch.streaming import jobs as streams
 from burstwatch.workspace import new_folder, read_output, save_table, shared_folder
 
@@ -316,6 +316,16 @@ def log_routing_job(spark: SparkSession, folder: str, run: str | None = None) ->
     return routed.select("seq", "topic", "record_key", "record_ts", "id", "level", "service", "message", "timestamp", "payload")
 
 
+def routed_log_merge_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """All routed logs, those of finished days from few large files; a named run merges what has come since."""
+    out = run_folder(spark, "routed_log_merge_job", run)
+    routed, merged = f"{out}/routed", f"{out}/merged"
+    _await(streams.start_routing(spark, folder, "raw_log_records", routed, f"{out}/checkpoint", by_date=True))
+    history.merge_finished_days(spark, routed, merged, streams.ROUTED_BY_DATE, [topic for topic, _ in settings.BRANCHES])
+    logs = routed_logs(history.read_history(spark, routed, merged, streams.ROUTED_BY_DATE))
+    return logs.select("seq", "topic", "record_date", "record_key", "record_ts", "payload")
+
+
 TAKEN = (
     "seq long, record_key string, service string, errorCount long, threshold int, windowSizeSeconds string, "
     "triggeredAt timestamp_ntz, reason string"

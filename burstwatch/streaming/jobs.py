@@ -43,6 +43,9 @@ ROUTED = T.StructType(
     ]
 )
 
+#: The same, divided by date.
+ROUTED_BY_DATE = T.StructType([*ROUTED.fields, T.StructField("record_date", T.DateType())])
+
 DECODED = T.StructType(
     list(settings.ENVELOPE.fields)
     + [
@@ -106,16 +109,19 @@ def start_routing(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     keep_unrouted: bool = False,
+    by_date: bool = False,
 ) -> StreamingQuery:
-    """Route the raw log topic into `routed_out`, one folder per destination (see `plans.routing.routed_records`)."""
+    """Route the raw log topic into `routed_out`, one folder per destination (see `plans.routing.routed_records`).
+
+    With `by_date`, destinations are divided by `record_date`, the UTC date of the broker time.
+    """
     stream = _records(spark, source, name, settings.WIRE_RECORD, max_files_per_trigger)
-    writer = (
-        routed_records(stream, on_error, keep_unrouted)
-        .writeStream.format("parquet")
-        .option("path", routed_out)
-        .partitionBy("topic")
-        .outputMode("append")
-    )
+    routed = routed_records(stream, on_error, keep_unrouted)
+    places = ["topic"]
+    if by_date:
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("record_ts") / 86400).cast("int"))
+        routed, places = routed.withColumn("record_date", day), ["topic", "record_date"]
+    writer = routed.writeStream.format("parquet").option("path", routed_out).partitionBy(*places).outputMode("append")
     return sinks.start(writer, checkpoint, available_now, processing_time)
 
 
