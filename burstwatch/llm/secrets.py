@@ -32,6 +32,9 @@ KINDS = ("assign", "access", "hex")
 
 ESCAPED_BYTES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPED_CHARACTERS = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
+#: Escapes that were escaped again, several times over: all these layers are taken off at once.
+AGAIN_BYTES = re.compile(r"%(?:25){2,}(?=[0-9A-Fa-f]{2})")
+AGAIN_CHARACTERS = re.compile(r"\\(?:u005[cC]|x5[cC]){2,}(?=u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: What may follow a line of base64 as its next line.
 NEXT_LINE = re.compile(r"""\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=[\x20\t]*(?:[\r\n"'<]|\Z))""")
@@ -224,32 +227,43 @@ def unwrap(text: str) -> Iterator[tuple[str, Place]]:
     for lines in _base64_lines(text):
         if len(lines) > 1 or not _is_word(text[slice(*lines[0])].rstrip("=")):
             yield from _base64_layers(text, lines)
-    for pattern, characters in ((ESCAPED_BYTES, _url_characters), (ESCAPED_CHARACTERS, _unicode_characters)):
-        if layer := _unescaped(text, pattern, characters):
+    first = lambda run: [(run[0], len(run))]
+    for again, pattern, characters in (
+        (AGAIN_BYTES, ESCAPED_BYTES, _url_characters), (AGAIN_CHARACTERS, ESCAPED_CHARACTERS, _unicode_characters)
+    ):
+        if layer := _unescaped(text, again, first) or _unescaped(text, pattern, characters):
             yield layer
 
 
+def _outermost(places: tuple | None, start: int, end: int) -> tuple[int, int]:
+    """Where a span of a layer lies in the text itself; `places` links the layer's place to those of the layers around it."""
+    while places:
+        within, places = places
+        start, end = within(start, end)
+    return start, end
+
+
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """The secrets that stand openly in a text, and those of all its layers; by start, then kind."""
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
     open_spans = sorted(scan(text), key=order)
     spans, opened = set(open_spans), {_digest(text): [(0, len(text))]}
-    work: list[tuple[Iterator[tuple[str, Place]], Place]] = [(unwrap(text), lambda start, end: (start, end))]
+    work: list[tuple[Iterator[tuple[str, Place]], tuple | None]] = [(unwrap(text), None)]
     while work:
-        layers, place = work[-1]
+        layers, around = work[-1]
         if (layer := next(layers, None)) is None:
             work.pop()
             continue
         inner, within = layer
-        outer = lambda start, end, place=place, within=within: place(*within(start, end))
-        first, last = outer(0, len(inner))
+        inside = (within, around)
+        first, last = _outermost(inside, 0, len(inner))
         places = opened.setdefault(_digest(inner), [])  # sorted, and none reaches over another
         at = bisect.bisect(places, (first, last))
         if any(first < end and start < last for start, end in places[max(at - 1, 0) : at + 1]):
             continue
         places.insert(at, (first, last))
-        spans.update((kind, *outer(start, end)) for kind, start, end in scan(inner))
-        work.append((unwrap(inner), outer))
+        spans.update((kind, *_outermost(inside, start, end)) for kind, start, end in scan(inner))
+        work.append((unwrap(inner), inside))
     return open_spans, sorted(spans, key=order)
 
 
