@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,3 +51,25 @@ def save_table(frame: DataFrame, label: str) -> DataFrame:
     path = new_folder(frame.sparkSession, label)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A `save_table` for one block of code: its tables are deleted when the block ends.
+
+    What the block returns must be written by then, since it can't be read again.
+    """
+    made: list[str] = []
+
+    def save(frame: DataFrame, label: str) -> DataFrame:
+        path = new_folder(spark, label)
+        made.append(path)
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield save
+    finally:
+        for path in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
