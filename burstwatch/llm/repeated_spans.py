@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from burstwatch.llm.bytescan import column_bytes, hash_spans, slices
+from burstwatch.llm.bytescan import column_bytes, hash_spans, mix, slices
 from burstwatch.llm.sizing import sent
 from burstwatch.workspace import save_table
 
@@ -32,6 +32,8 @@ SPAN = 50
 ANCHOR = 16
 #: Bytes of text whose anchors make one group, and whose stretches do.
 ANCHOR_GROUP_BYTES, STRETCH_GROUP_BYTES = 64 << 20, 4 << 20
+#: Bytes of text whose covered spans are put together by one task, and bytes of spans that a task holds before it sends them there.
+RANGE_BYTES, _COVER_BYTES = 64 << 20, 16 << 20
 _LAST = np.iinfo(np.int64).max
 _KEYS = ["place", "mark"]
 
@@ -250,50 +252,92 @@ def earlier_spans(data: np.ndarray, bounds: np.ndarray, place: np.ndarray) -> np
     return at[earliest[bucket] < owner]
 
 
-def _covered_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of a group's stretches that an earlier text holds."""
-    for part, rows in _groups(batches):
-        if part < 0:
-            yield _packed([(row["place"], row["mark"], row["covered"]) for row in rows], _COVER)
-            continue
-        data = np.frombuffer(b"".join(zlib.decompress(row["text"]) for row in rows), np.uint8)
-        lengths, inner, starts = (np.concatenate([np.frombuffer(row[name], np.int32) for row in rows]).astype(np.int64) for name in ("lengths", "owners", "starts"))
-        names = [np.frombuffer(row["places"], np.int64).reshape(-1, 2) for row in rows]
-        base = np.cumsum([0] + [len(name) for name in names])
-        owner = inner + np.repeat(base[:-1], [len(row["owners"]) // 4 for row in rows])
-        names = np.concatenate(names)
-        stop = np.cumsum(lengths)
-        first, place = stop - lengths, names[owner, 0]
-        number, covered, shown = _combined(data, first, stop, place)
-        found = [(owner[covered], starts[covered], (starts + lengths)[covered])]
-
-        # The distinct contents, each for its earliest text.
-        width = lengths[shown]
-        bounds = np.concatenate(([0], np.cumsum(width)))
-        earliest = np.full(len(shown), _LAST)
-        np.minimum.at(earliest, number, place)
-        body = data[np.arange(bounds[-1]) + np.repeat(first[shown] - bounds[:-1], width)]
-        spans = earlier_spans(body, bounds, earliest)
-        content = np.searchsorted(bounds, spans, "right") - 1
-        cuts = np.searchsorted(content, np.arange(len(shown) + 1))
-        open_ones = np.flatnonzero(~covered)
-        open_ones = open_ones[cuts[number[open_ones] + 1] > cuts[number[open_ones]]]
-        sizes = (cuts[1:] - cuts[:-1])[number[open_ones]]
-        take = np.arange(sizes.sum()) + np.repeat(cuts[number[open_ones]] - np.cumsum(sizes) + sizes, sizes)
-        begin = spans[take] - bounds[content[take]] + np.repeat(starts[open_ones], sizes)
-        found.append((np.repeat(owner[open_ones], sizes), begin, begin + SPAN))
-
-        who, begin, end = (np.concatenate(part) for part in zip(*found, strict=True))
-        order = np.lexsort((begin, who))
-        who, begin, end = who[order], begin[order], end[order]
-        # Spans that follow one another closely become one.
-        new = np.concatenate(([True], (np.diff(who) != 0) | (begin[1:] > end[:-1])))[: len(who)]
-        head = np.flatnonzero(new)
-        if len(head):
-            merged = np.stack([begin[head], np.maximum.reduceat(end, head)], axis=1)
-            yield _packed([(int(names[k, 0]), int(names[k, 1]), merged[own].tobytes()) for k, own in _per_owner(who[head], np.arange(len(head)))], _COVER)
+def _covered_spans(ranges: int):
+    """The bytes of stretches that an earlier text holds, one row for each range of texts that a task has found any in."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part, rows in _groups(batches):
+            for found in _settled_covers(rows) if part < 0 else _covers_of_group(rows):
+                held.append(found)
+                size += found.nbytes
+            if size > _COVER_BYTES:
+                yield _in_ranges(np.concatenate(held), ranges)
+                held, size = [], 0
+        if held:
+            yield _in_ranges(np.concatenate(held), ranges)
+
+    return find
+
+
+def _in_ranges(covers: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Rows of (place, mark, begin, end), divided by a hash of the text."""
+    part = (mix(covers[:, 0].astype(np.uint64) ^ mix(covers[:, 1].astype(np.uint64))) % np.uint64(ranges)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    covers, part = covers[order], part[order]
+    return _packed([(int(part[a]), zlib.compress(covers[a:b].tobytes(), 1)) for a, b in _equal_runs(part)], _COVERS)
+
+
+def _covers_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All covered bytes of each text of a range."""
+    for _, rows in _groups(batches):
+        covers = np.concatenate([np.frombuffer(zlib.decompress(row["covers"]), np.int64) for row in rows]).reshape(-1, 4)
+        covers = covers[np.lexsort((covers[:, 2], covers[:, 1], covers[:, 0]))]
+        text = np.cumsum(np.concatenate(([0], (np.diff(covers[:, :2], axis=0) != 0).any(1))))
+        # Texts lie one after the other on one line, where overlapping spans become one.
+        begin, end = covers[:, 2] + (text << 40), np.maximum.accumulate(covers[:, 3] + (text << 40))
+        head = np.flatnonzero(np.concatenate(([True], begin[1:] > end[:-1])))
+        last = np.append(head[1:], len(covers)) - 1
+        spans = np.stack([covers[head, 2], end[last] - (text[last] << 40)], axis=1)
+        yield _packed([(int(covers[head[a], 0]), int(covers[head[a], 1]), spans[a:b].tobytes()) for a, b in _equal_runs(text[head])], _COVER)
+
+
+def _settled_covers(rows: list[dict]) -> Iterator[np.ndarray]:
+    for row in rows:
+        spans = np.frombuffer(row["covered"], np.int64).reshape(-1, 2)
+        yield np.concatenate([np.broadcast_to([row["place"], row["mark"]], spans.shape), spans], axis=1)
+
+
+def _covers_of_group(rows: list[dict]) -> Iterator[np.ndarray]:
+    """The bytes of a group's stretches that an earlier text holds, as rows of (place, mark, begin, end)."""
+    data = np.frombuffer(b"".join(zlib.decompress(row["text"]) for row in rows), np.uint8)
+    lengths, inner, starts = (np.concatenate([np.frombuffer(row[name], np.int32) for row in rows]).astype(np.int64) for name in ("lengths", "owners", "starts"))
+    names = [np.frombuffer(row["places"], np.int64).reshape(-1, 2) for row in rows]
+    base = np.cumsum([0] + [len(name) for name in names])
+    owner = inner + np.repeat(base[:-1], [len(row["owners"]) // 4 for row in rows])
+    names = np.concatenate(names)
+    stop = np.cumsum(lengths)
+    first, place = stop - lengths, names[owner, 0]
+    number, covered, shown = _combined(data, first, stop, place)
+    found = [(owner[covered], starts[covered], (starts + lengths)[covered])]
+
+    # The distinct contents, each for its earliest text.
+    width = lengths[shown]
+    bounds = np.concatenate(([0], np.cumsum(width)))
+    earliest = np.full(len(shown), _LAST)
+    np.minimum.at(earliest, number, place)
+    body = data[np.arange(bounds[-1]) + np.repeat(first[shown] - bounds[:-1], width)]
+    spans = earlier_spans(body, bounds, earliest)
+    content = np.searchsorted(bounds, spans, "right") - 1
+    cuts = np.searchsorted(content, np.arange(len(shown) + 1))
+    open_ones = np.flatnonzero(~covered)
+    open_ones = open_ones[cuts[number[open_ones] + 1] > cuts[number[open_ones]]]
+    sizes = (cuts[1:] - cuts[:-1])[number[open_ones]]
+    take = np.arange(sizes.sum()) + np.repeat(cuts[number[open_ones]] - np.cumsum(sizes) + sizes, sizes)
+    begin = spans[take] - bounds[content[take]] + np.repeat(starts[open_ones], sizes)
+    found.append((np.repeat(owner[open_ones], sizes), begin, begin + SPAN))
+
+    who, begin, end = (np.concatenate(part) for part in zip(*found, strict=True))
+    order = np.lexsort((begin, who))
+    who, begin, end = who[order], begin[order], end[order]
+    # Spans that follow one another closely become one.
+    new = np.concatenate(([True], (np.diff(who) != 0) | (begin[1:] > end[:-1])))[: len(who)]
+    head = np.flatnonzero(new)
+    if len(head):
+        yield np.concatenate([names[who[head]], np.stack([begin[head], np.maximum.reduceat(end, head)], axis=1)], axis=1)
 
 
+_COVERS = pa.schema([("part", pa.int64()), ("covers", pa.binary())])
 _COVER = pa.schema([("place", pa.int64()), ("mark", pa.int64()), ("covered", pa.binary())])
 
 
@@ -304,10 +348,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, found in enumerate(batch.column("covered")):
             text = data[bounds[k] : bounds[k + 1]]
             gone = np.zeros(len(text) + 1, np.int64)
-            for covered in found.as_py() or []:
-                pairs = np.frombuffer(covered, np.int64).reshape(-1, 2)
-                np.add.at(gone, pairs[:, 0], 1)
-                np.add.at(gone, pairs[:, 1], -1)
+            pairs = np.frombuffer(found.as_py() or b"", np.int64).reshape(-1, 2)
+            np.add.at(gone, pairs[:, 0], 1)
+            np.add.at(gone, pairs[:, 1], -1)
             hit = np.cumsum(gone)[:-1] > 0
             sizes.append(len(text))
             removed.append(int(hit.sum()))
@@ -349,13 +392,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _stretches(anchor_groups, stretch_groups),
         "part long, place long, mark long, covered binary, text binary, lengths binary, owners binary, starts binary, places binary",
     )
-    covered = grouped(stretches).mapInArrow(_covered_spans, "place long, mark long, covered binary")
-    covered = save_table(covered.groupBy(*_KEYS).agg(F.collect_list("covered").alias("covered")), "covered")
+    covers = grouped(stretches).mapInArrow(_covered_spans(max(8, size // RANGE_BYTES)), "part long, covers binary")
+    covered = grouped(covers).mapInArrow(_covers_of_texts, "place long, mark long, covered binary")
+    covered = save_table(covered, "covered")
 
     schema = StructType([
         docs.schema[id_col], StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
         StructField("n_spans", LongType()), StructField("kept", BinaryType()),
     ])
-    return texts.join(sent(covered, F.sum(F.aggregate("covered", F.lit(0), lambda total, part: total + F.length(part)))), _KEYS, "left").select("id", "body", "covered").mapInArrow(
+    return texts.join(sent(covered, F.sum(F.length("covered"))), _KEYS, "left").select("id", "body", "covered").mapInArrow(
         _cut, StructType([StructField("id", docs.schema[id_col].dataType), *schema.fields[1:]])
     ).withColumnRenamed("id", id_col)
