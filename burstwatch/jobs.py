@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from burstwatch import settings
 from burstwatch.operators import alerts as alert_ops
-from burstwatch.operators import archive, codec, repair, reports, routing, stamp, windows
+from burstwatch.operators import archive, codec, repair, reports, routing, stamp, timeline, windows
 from burstwatch.operators.lateness import PARTITION_CLOCK
 from burstwatch.operators.running import running_count
 from burstwatch.plans import alerting
@@ -533,6 +533,26 @@ def error_pattern_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.error_patterns(_counted(spark, folder))
 
 
+def error_blame_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which other services each service's errors name: when many alert at once, the one at fault is named most."""
+    return reports.named_services(_counted(spark, folder), app_logs(spark, folder))
+
+
+def incident_evidence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For every incident the service's logs of any level, from five minutes before it to its end.
+
+    The incidents are written first: they are few, so Spark can then send them to
+    the logs instead of shuffling all messages.
+    """
+    found = save_table(reports.incidents(alert_windows_final(spark, folder)), "incidents")
+    return reports.incident_logs(app_logs(spark, folder), found, slot_seconds=WINDOW)
+
+
+def log_timeline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The logs of all services on one UTC timeline, with the zone of each producer's clock."""
+    return timeline.utc_timeline(app_logs(spark, folder))
+
+
 def service_silence_report(spark: SparkSession, folder: str) -> DataFrame:
     """How long each service has been silent, and its longest silence: a dead service raises no alert."""
     return reports.silences(app_logs(spark, folder))

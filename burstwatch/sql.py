@@ -194,3 +194,41 @@ SELECT service, min(window_start) AS incident_start, max(window_start) + INTERVA
 FROM numbered
 GROUP BY service, incident
 """
+
+NAMED_SERVICES = """
+WITH said AS (
+    SELECT service, record_ts, unnest(list_distinct(regexp_extract_all(message, '[A-Za-z0-9_-]+'))) AS named_service
+    FROM app_logs
+    WHERE level = 'ERROR' AND service IS NOT NULL
+)
+SELECT service, named_service, count(*) AS errorCount, min(record_ts) AS first_seen, max(record_ts) AS last_seen
+FROM said
+WHERE named_service != service AND named_service IN (SELECT service FROM app_logs WHERE service IS NOT NULL)
+GROUP BY service, named_service
+"""
+
+INCIDENT_LOGS = f"""
+WITH numbered AS (
+    SELECT service, window_start, window_end,
+           epoch_ms(window_start) // 60000 - row_number() OVER (PARTITION BY service ORDER BY window_start) AS incident
+    FROM ({FINAL_ALERTS_PARTITION_CLOCK}) a
+),
+incidents AS (
+    SELECT service, min(window_start) AS incident_start, max(window_end) AS incident_end FROM numbered GROUP BY service, incident
+)
+SELECT i.service, incident_start, incident_end, seq, record_ts, level, message
+FROM incidents i JOIN app_logs l
+  ON l.service = i.service AND record_ts >= incident_start - INTERVAL 5 MINUTE AND record_ts < incident_end
+"""
+
+UTC_TIMELINE = """
+WITH days AS (SELECT *, epoch_us(record_ts) // 86400000000 AS day FROM app_logs),
+zones AS (
+    SELECT service, day, 15 * CAST(floor(quantile_disc(epoch_us(event_time) - epoch_us(record_ts), 0.5) / 9e8 + 0.5) AS INTEGER) AS zoneMinutes
+    FROM days
+    WHERE service IS NOT NULL AND event_time IS NOT NULL
+    GROUP BY service, day
+)
+SELECT seq, service, record_ts, zoneMinutes, event_time - to_minutes(zoneMinutes) AS created_ts
+FROM days LEFT JOIN zones USING (service, day)
+"""

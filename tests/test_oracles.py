@@ -34,6 +34,9 @@ CASES = [
     (jobs.service_silence_report, sql.SILENCES),
     (jobs.threshold_backtest, sql.THRESHOLD_OUTCOMES),
     (jobs.alert_incident_job, sql.INCIDENTS),
+    (jobs.error_blame_report, sql.NAMED_SERVICES),
+    (jobs.incident_evidence_job, sql.INCIDENT_LOGS),
+    (jobs.log_timeline_job, sql.UTC_TIMELINE),
 ]
 
 
