@@ -75,10 +75,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """One sampled segmentation of every document, reproducible by its id."""
+    """One sampled segmentation of every document, reproducible by its id, and whether it decodes to the same text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    pieces = segmentation.encode(docs, vocabulary_file())
-    return pieces.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    pieces = segmentation.decode(segmentation.encode(docs, vocabulary_file()), vocabulary_file())
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return pieces.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("lossless"))
 
 
 def lines_without_templates(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ segmentation on any machine and in any run.
 
 Pieces never reach over a space that follows another character, so the lattice
 splits into words, and each distinct word of a slice of texts is filtered once.
+Long words, as in scripts without spaces, split further wherever no piece
+reaches across; such parts don't depend on each other.
 Characters without a piece are written as their UTF-8 bytes, so decoding gives
 back the text exactly.
 """
@@ -29,6 +31,8 @@ from burstwatch.llm.bytescan import column_bytes, hash_spans, mix, slices
 _SPACE = 0x20
 #: Text filtered at once; its lattice takes over 100 times as much memory.
 _LATTICE_BYTES = 1 << 19
+#: Longer words are cut wherever no piece reaches across.
+_LONG_WORD = 64
 
 
 class PieceLattice:
@@ -174,6 +178,7 @@ class PieceLattice:
         begins[1:] &= ~space[:-1]
         begins[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
         starts = np.flatnonzero(begins)
+        starts = np.union1d(starts, self._cuts(data, starts, np.append(starts[1:], len(data))))
         stops = np.append(starts[1:], len(data))
         text = np.searchsorted(bounds, starts, "right") - 1
         first_word = np.searchsorted(starts, bounds)
@@ -185,6 +190,18 @@ class PieceLattice:
             pieces, offsets = self._sample_distinct(data, starts, stops, shown, shown, seeds)
         return pieces, offsets[first_word]
 
+    def _cuts(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Characters inside long words at which every segmentation starts a new piece."""
+        long = stops - starts > _LONG_WORD
+        lengths = (stops - starts)[long]
+        if not len(lengths):
+            return starts[:0]
+        ends = np.cumsum(lengths)
+        take = np.arange(ends[-1]) + np.repeat(starts[long] - (ends - lengths), lengths)
+        left, right, _ = self.edges(data[take], np.repeat(ends, lengths))
+        across = np.cumsum(np.bincount(left + 1, minlength=len(take) + 1) - np.bincount(right, minlength=len(take) + 1))[:-1]
+        return take[(across == 0) & ((data[take] & 0xC0) != 0x80)]
+
     def _sample_distinct(self, data, starts, stops, shown, word, seeds):
         lengths = stops[shown] - starts[shown]
         ends = np.cumsum(lengths)
@@ -253,9 +270,12 @@ def decode(frame: DataFrame, model_file: str, pieces_col: str = "pieces", out_co
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(pieces_col).fill_null([])
-            data, offsets = lattice.value.decode_bytes(lists.flatten().to_numpy())
-            ends = offsets[np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))]
-            texts = [data[a + 1 : b].tobytes().decode() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            ids, bounds = lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+            texts: list[str] = []
+            for first, last in slices(bounds, _LATTICE_BYTES):
+                data, offsets = lattice.value.decode_bytes(ids[bounds[first] : bounds[last]])
+                ends = offsets[bounds[first : last + 1] - bounds[first]]
+                texts.extend(data[a + 1 : b].tobytes().decode() for a, b in zip(ends[:-1], ends[1:], strict=True))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, out_col])
 
     return frame.mapInArrow(decoded, StructType([*frame.schema.fields, StructField(out_col, StringType())]))
