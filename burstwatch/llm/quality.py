@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from burstwatch.llm.bytescan import column_bytes, slices
+from burstwatch.workspace import passing_tables
 
 #: Bytes in half a chunk; neighbouring chunks share one half.
 HALF_CHUNK = 256
 WIDTH, STRIDE, EMBEDDING, FILTERS = 8, 2, 4, 24
 PADDING = 256
-#: At most this many labelled texts are used for training, chosen by a hash of the id.
+#: At most this many labelled texts, and bytes of them, are used for training, chosen by a hash of the id.
 MAX_TRAINING_TEXTS = 6000
-#: Halves of chunks a long training text is cut down to; scoring always covers whole texts.
-MAX_TRAINING_HALVES = 24
+MAX_TRAINING_BYTES = 48 << 20
 
 
 @dataclass
@@ -73,16 +73,18 @@ def windows(codes: np.ndarray, embedding: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.as_strided(flat, (count, WIDTH * EMBEDDING), (STRIDE * EMBEDDING * step, step))
 
 
-def half_maxima(network: Network, codes: np.ndarray, block: int = 128) -> np.ndarray:
-    """The strongest response of each filter in every half of a chunk, a few halves at a time."""
+def responses(network: Network, codes: np.ndarray, block: int = 128) -> Iterator[np.ndarray]:
+    """Each filter's response to every window of every half of a chunk, a few halves at a time."""
     count = len(codes) // HALF_CHUNK
-    out = np.empty((count, FILTERS), np.float32)
     for first in range(0, count, block):
         last = min(count, first + block)
         part = codes[first * HALF_CHUNK : last * HALF_CHUNK + WIDTH]
-        found = windows(part, network.embedding) @ network.filters
-        out[first:last] = found.reshape(last - first, HALF_CHUNK // STRIDE, FILTERS).max(axis=1)
-    return np.maximum(out + network.bias, 0)
+        yield (windows(part, network.embedding) @ network.filters).reshape(last - first, HALF_CHUNK // STRIDE, FILTERS)
+
+
+def half_maxima(network: Network, codes: np.ndarray) -> np.ndarray:
+    """The strongest response of each filter in every half of a chunk."""
+    return np.maximum(np.concatenate([found.max(axis=1) for found in responses(network, codes)]) + network.bias, 0)
 
 
 def chunk_maxima(halves: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,10 +134,11 @@ def gradients(network: Network, texts: list[bytes], labels: np.ndarray) -> list[
     bounds = np.concatenate(([0], np.cumsum([len(text) for text in texts])))
     codes, starts = padded(np.frombuffer(b"".join(texts), np.uint8), bounds)
     count, per_half = int(starts[-1]), HALF_CHUNK // STRIDE
-    view = windows(codes, network.embedding)
-    found = (view @ network.filters).reshape(count, per_half, FILTERS)
-    best = found.argmax(axis=1)
-    halves = np.maximum(np.take_along_axis(found, best[:, None], axis=1)[:, 0] + network.bias, 0)
+    places, strongest = [], []
+    for found in responses(network, codes):
+        places.append(found.argmax(axis=1))
+        strongest.append(np.take_along_axis(found, places[-1][:, None], axis=1)[:, 0])
+    best, halves = np.concatenate(places), np.maximum(np.concatenate(strongest) + network.bias, 0)
     chunks, origin = chunk_maxima(halves, starts)
     features = combined(chunks, starts)
     error = (1 / (1 + np.exp(-(features @ network.weights + network.offset))) - labels).astype(np.float32) / len(texts)
@@ -154,10 +157,10 @@ def gradients(network: Network, texts: list[bytes], labels: np.ndarray) -> list[
     row = np.arange(count)[:, None] * per_half + best
     filters, embedding = np.zeros_like(network.filters), np.zeros_like(network.embedding)
     for k in range(FILTERS):
-        seen = view[row[:, k]]
-        filters[:, k] = at_half[:, k] @ seen
+        seen = codes[(row[:, k, None] * STRIDE + np.arange(WIDTH)).reshape(-1)]
+        filters[:, k] = at_half[:, k] @ network.embedding[seen].reshape(count, -1)
         back = (at_half[:, k, None] * network.filters[:, k]).reshape(-1, EMBEDDING)
-        np.add.at(embedding, codes[(row[:, k, None] * STRIDE + np.arange(WIDTH)).reshape(-1)], back)
+        np.add.at(embedding, seen, back)
     return [embedding, filters, at_half.sum(axis=0), features.T @ error, error.sum(keepdims=True)]
 
 
@@ -167,23 +170,27 @@ def held_out(id_col: Column) -> Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-        max_texts: int = MAX_TRAINING_TEXTS) -> Network:
-    """Train on at most `max_texts` labelled texts that aren't held out.
+        max_texts: int = MAX_TRAINING_TEXTS, max_bytes: int = MAX_TRAINING_BYTES) -> Network:
+    """Train on at most `max_texts` labelled texts that aren't held out, each of them whole.
 
-    Rows without an id, a label or a text teach nothing.  Without any labelled
-    text the network keeps its first weights.
+    A text that would bring the sample over `max_bytes` is left out of it.  Rows
+    without an id, a label or a text teach nothing.  Without any labelled text
+    the network keeps its first weights.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & ~held_out(F.col(id_col))).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")
     )
     chosen = known.orderBy(F.xxhash64("id"), "id", "label").limit(max_texts)
-    limit = MAX_TRAINING_HALVES * HALF_CHUNK
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    # A long text gives a stretch from a place that its id decides.
-    begin = F.when(F.octet_length("text") > limit, F.pmod(F.xxhash64("id"), F.octet_length("text") - limit)).otherwise(0)
-    rows = texts.join(F.broadcast(chosen), "id").select(
-        "id", "label", F.substring("text", begin.cast("int") + 1, F.lit(limit)).alias("text")
-    ).toPandas().sort_values(["id", "label", "text"])
+    with passing_tables(docs.sparkSession) as save:
+        found = save(texts.join(F.broadcast(chosen), "id").withColumn("place", F.xxhash64("id")), "training-texts")
+        total, places = 0, []
+        for place, size in found.groupBy("place").agg(F.sum(F.octet_length("text"))).orderBy("place").collect():
+            if total + size <= max_bytes:
+                total += size
+                places.append((place,))
+        sample = docs.sparkSession.createDataFrame(places, "place long")
+        rows = found.join(F.broadcast(sample), "place", "left_semi").toPandas().sort_values(["id", "label", "text"])
     return train([bytes(text) for text in rows.text], rows.label.to_numpy(np.float32))
 
 

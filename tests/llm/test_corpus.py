@@ -183,6 +183,32 @@ def test_samples_follow_the_exact_distribution():
     assert all(abs(counts.get(way, 0) / n - weight / total) < 0.02 for way, weight in ways.items())
 
 
+def test_long_words_are_cut_only_where_no_piece_reaches_across():
+    lattice = segmentation.PieceLattice(MODEL)
+    draw = random.Random(3)
+    words = ["thequickbrownfox" * 40, "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(300)), "é" * 200, "short"]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    stops = np.cumsum([len(word.encode()) for word in words])
+    starts = np.append(0, stops[:-1])
+    cuts = set(lattice._cuts(data, starts, stops).tolist())
+    left, right, _ = lattice.edges(data, np.repeat(stops, stops - starts))
+    crossed = {k for a, b in zip(left, right, strict=True) for k in range(a + 1, b)}
+    chars = set(np.flatnonzero((data & 0xC0) != 0x80).tolist())
+    assert cuts == {k for k in chars - crossed if k < starts[3]} and len(cuts) > 100
+
+
+def test_training_texts_are_whole_and_bounded_by_their_bytes(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "train", lambda texts, labels: seen.append(sorted(map(len, texts))))
+    rows = [(k, "x" * (20_000 if k % 2 else 10)) for k in range(1, 40)]
+    docs = spark.createDataFrame([*rows, (41, None)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "1 as quality")
+    quality.fit(docs, labels)
+    quality.fit(docs, labels, max_bytes=50_000)
+    quality.fit(docs.limit(0), labels)
+    assert set(seen[0]) == {10, 20_000} and seen[1].count(20_000) == 2 and seen[1].count(10) == seen[0].count(10) and seen[2] == []
+
+
 def test_quality_on_held_out_texts(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
