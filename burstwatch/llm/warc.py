@@ -32,6 +32,8 @@ from burstwatch.workspace import new_folder, save_table
 
 #: Lines in a block of the index.
 BLOCK_LINES = 512
+#: Blocks of the index that one task reads, with their records, from a large archive.
+TASK_BLOCKS = 128
 #: Smaller payloads are always stored, since a reference would hardly be shorter.
 MIN_SHARED_BYTES = 100
 CAPTURE_TIME = "1970-01-01T00:00:00Z"
@@ -183,7 +185,9 @@ def read_archive(directory: DataFrame) -> DataFrame:
                     records = [parse_record(gzip.decompress(file.read_at(length, offset))) for _, _, offset, length in _index_lines(block)]
                 yield pa.RecordBatch.from_pylist(records, _ARROW_RECORD)
 
-    return directory.repartition("index_file", "offset").mapInArrow(read, RECORD)
+    # The directory is tiny next to the records, so the number of tasks is stated: Spark would merge them into one.
+    tasks = min(blocks := directory.count(), max(4 * directory.sparkSession.sparkContext.defaultParallelism, blocks // TASK_BLOCKS))
+    return directory.repartition(max(1, tasks), "index_file", "offset").mapInArrow(read, RECORD)
 
 
 def find_captures(directory: DataFrame, url: str) -> list[dict]:
