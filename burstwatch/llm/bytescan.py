@@ -7,6 +7,7 @@ a task's memory does not follow the size of its partition.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,6 +46,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def release_memory() -> None:
+    """Give back what this process has freed.  Spark keeps its Python workers for later jobs, and they keep such memory."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and where each text starts and ends; null counts as empty."""
     texts = pc.fill_null(column.cast(pa.large_binary()), b"")

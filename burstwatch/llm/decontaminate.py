@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-from burstwatch.llm.bytescan import LOWER, column_bytes, find_words, hash_spans, slices, word_table
+from burstwatch.llm.bytescan import LOWER, column_bytes, find_words, hash_spans, release_memory, slices, word_table
 from burstwatch.workspace import save_table
 
 #: A word is a run of ASCII digits and letters and of any non-ASCII characters.
@@ -165,6 +165,7 @@ def mark_passages(
 
 def _marker(automaton, kept: list[str], names: list[str], text_col: str, max_coverage: float):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             texts = batch.column(text_col)
             data, bounds = column_bytes(texts)

@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from burstwatch.llm.bytescan import column_bytes, hash_spans, mix, slices
+from burstwatch.llm.bytescan import column_bytes, hash_spans, mix, release_memory, slices
 
 _SPACE = 0x20
-#: Text filtered at once; its lattice takes over 100 times as much memory.
-_LATTICE_BYTES = 1 << 19
+#: Words filtered at once, also within one text; their lattice takes over 100 times as much memory.
+_LATTICE_BYTES = 1 << 17
 #: Longer words are cut wherever no piece reaches across.
 _LONG_WORD = 64
 
@@ -81,12 +81,13 @@ class PieceLattice:
                 self.next[number[body[:-1]], body[-1]] = node
             self.piece[node] = i
         self.piece = np.array(self.piece, np.int32)
+        self.next = self.next.astype(np.min_scalar_type(len(self.piece)))
 
     def edges(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and piece of every edge of the lattices; `ends` has the end of each byte's word."""
         first_byte = (data & 0xC0) != 0x80
         at = np.flatnonzero(first_byte)
-        node, step = np.zeros(len(at), np.int32), 0
+        node, step = np.zeros(len(at), self.next.dtype), 0
         length = np.where(data < 0x80, 1, np.where(data < 0xE0, 2, np.where(data < 0xF0, 3, 4)))
         covered = np.zeros(len(data), bool)
         found = []
@@ -183,12 +184,22 @@ class PieceLattice:
         text = np.searchsorted(bounds, starts, "right") - 1
         first_word = np.searchsorted(starts, bounds)
         seeds = mix(keys[text] ^ mix((np.arange(len(starts)) - first_word[text]).astype(np.uint64)))
+        pieces, counts = [], []
+        for first, last in slices(np.append(starts, len(data)), _LATTICE_BYTES):
+            begin, end = starts[first], stops[last - 1]
+            ids, offsets = self._encode_words(data[begin:end], starts[first:last] - begin, stops[first:last] - begin, seeds[first:last])
+            pieces.append(ids)
+            counts.append(np.diff(offsets))
+        return np.concatenate(pieces), np.concatenate(([0], np.cumsum(np.concatenate(counts))))[first_word]
+
+    def _encode_words(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of words that lie one after the other, and where each word's pieces start."""
         _, shown, word = np.unique(hash_spans(data, starts, stops), return_index=True, return_inverse=True)
         pieces, offsets = self._sample_distinct(data, starts, stops, shown, word, seeds)
         if not np.array_equal(self.decode_bytes(pieces)[0], data):  # two words with one hash: take every word by itself
             shown = np.arange(len(starts))
             pieces, offsets = self._sample_distinct(data, starts, stops, shown, shown, seeds)
-        return pieces, offsets[first_word]
+        return pieces, offsets
 
     def _cuts(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Characters inside long words at which every segmentation starts a new piece."""
@@ -241,6 +252,7 @@ def encode(docs: DataFrame, model_file: str, key_col: str = "doc_id", text_col:
     kept = docs.columns
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             data, bounds = column_bytes(batch.column(text_col))
             keys = batch.column(len(kept)).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
