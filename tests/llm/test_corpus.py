@@ -88,6 +88,24 @@ def test_near_copies_match_all_pairs(docs, texts):
     assert len({component for _, component in found.values()}) < len(texts)
 
 
+def test_every_link_between_different_texts_counts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_CLASSES", 7, raising=False)
+    draw = random.Random(8)
+    base = [f"w{k}" for k in range(60)]
+    rows = [(None, " ".join(base)), (90, " ".join(base)), (90, " ".join(base)), (91, "a text of its own"), (92, None)]
+    for k in range(40):
+        words = list(base)
+        for at in draw.sample(range(60), draw.randint(1, 2)):
+            words[at] = f"other{k}"
+        rows.append((k, " ".join(words)))
+    sets = [frozenset(tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))) if (words := (text or "").split()) else frozenset() for _, text in rows]
+    alike = {one: sum(one != other and 100 * len(one & other) >= 80 * len(one | other) for other in set(sets) if other) for one in set(sets)}
+    expected = sorted((-1 if key is None else key, alike[one]) for (key, _), one in zip(rows, sets, strict=True))
+    found = jaccard_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((-1 if row.doc_id is None else row.doc_id, row.n_links) for row in found) == expected
+    assert len({n for _, n in expected}) > 5
+
+
 def test_sketches_never_differ_more_than_their_sets(spark):
     rng = np.random.default_rng(5)
     rows = []
