@@ -143,6 +143,22 @@ def test_repeated_spans_match_a_table_of_all_spans(docs, texts):
     assert total
 
 
+def test_only_spans_that_may_repeat_are_put_in_order(monkeypatch):
+    draw, ordered = random.Random(3), []
+    refined = repeated_spans._refined
+    monkeypatch.setattr(repeated_spans, "_refined", lambda numbers, at, later: ordered.append(len(at)) or refined(numbers, at, later))
+    passage = draw.randbytes(70)
+    texts = [draw.randbytes(draw.randint(50, 400)) + passage[k % 9 :] + draw.randbytes(300) for k in range(40)]
+    bounds, place = np.cumsum([0] + [len(text) for text in texts]), np.array(draw.sample(range(100), 40))
+    first: dict[bytes, int] = {}
+    spans = [(bounds[k] + at, text[at : at + 50], int(place[k])) for k, text in enumerate(texts) for at in range(len(text) - 49)]
+    for _, span, owner in spans:
+        first[span] = min(first.get(span, owner), owner)
+    found = repeated_spans.earlier_spans(np.frombuffer(b"".join(texts), np.uint8), bounds, place)
+    assert found.tolist() == [at for at, span, owner in spans if first[span] < owner]
+    assert len(found) and max(ordered) < len(spans) / 2
+
+
 @pytest.mark.parametrize("block_words", [200_000, 20])
 def test_benchmark_passages_match_all_windows(spark, docs, texts, block_words):
     items = [(1, texts[0]), (20, " ".join((texts[7] or "").split()[:6])), (3, None), (4, "not in there at all"), (None, texts[14])]
